@@ -1,0 +1 @@
+SELECT DISTINCT * FROM parcelles WHERE culture = 'Maïs'
