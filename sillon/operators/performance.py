@@ -125,8 +125,10 @@ def _cycle_count() -> Column:
 
 
 def _mean_yield_and_margin() -> list[Column]:
-    # Margins are whole francs, so their plain sum is already exact.
-    return [exact_mean("rendement_t_ha").alias("rendement_moy"), F.avg("marge_nette_fcfa_ha").alias("marge_moy")]
+    return [
+        exact_mean("rendement_t_ha").alias("rendement_moy"),
+        exact_mean("marge_nette_fcfa_ha", 0).alias("marge_moy"),
+    ]
 
 
 def _alert_counts() -> list[Column]:

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sillon.errors import MissingDataError
 from sillon.execution import new_folder
 from sillon.operators.lookups import matching
-from sillon.operators.performance import register_performance_view
+from sillon.operators.performance import PERFORMANCE_VIEW, plot_results
 from sillon.plans.enrichment.job import EnrichedStore
 from sillon.plans.serving.alerts import ALERT_TABLE
 from sillon.plans.serving.load import folder_loader, warehouse_enriched_rows
@@ -28,13 +29,18 @@ def serve_cycles(
 
 
 def query_warehouse(warehouse: Warehouse, statement: str, **parameters: object) -> DataFrame:
-    """Run SQL over the serving tables and the performance view, binding each ``:name`` to a parameter's value."""
-    for name in filter(warehouse.exists, [*SERVING_TABLES, ALERT_TABLE]):
-        table = warehouse.read(name)
-        table.createOrReplaceTempView(name)
-        if name == "dataset_enrichi":
-            register_performance_view(table)
-    return warehouse.spark.sql(statement, args=parameters)
+    """Run a query over the serving tables and the performance view, binding each ``:name`` to a parameter's value.
+
+    The table names hold for this query only, so queries on different warehouses can share a session.
+    """
+    tables = {name: warehouse.read(name) for name in (*SERVING_TABLES, ALERT_TABLE) if warehouse.exists(name)}
+    if "dataset_enrichi" in tables:
+        tables[PERFORMANCE_VIEW] = plot_results(tables["dataset_enrichi"])
+    if not tables:
+        raise MissingDataError("the warehouse has no tables; run the load job first")
+    definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
+    query = statement.replace("{", "{{").replace("}", "}}")
+    return warehouse.spark.sql(f"WITH {definitions} (\n{query}\n)", args=parameters, **tables)
 
 
 def served_performance(

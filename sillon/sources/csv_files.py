@@ -13,11 +13,11 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 _NULL_MARKER = "\x00\uffff"
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
-    """Write a CSV folder in place of the previous one. Nulls and non-finite numbers become empty fields."""
+def write_csv(frame: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write a CSV folder, by default in place of the last one. Nulls and non-finite numbers become empty fields."""
     numbers = [field.name for field in frame.schema if isinstance(field.dataType, DoubleType)]
     writer = frame.withColumns(finite_columns(numbers)).write.options(**_DIALECT)
-    writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path, mode="overwrite")
+    writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path, mode=mode)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
