@@ -69,9 +69,12 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a small input before work that is heavy per row. Large inputs are not shuffled."""
+    """Give every core a share of a small input before work that is heavy per row. Large inputs are not shuffled.
+
+    Spark cuts even a small Parquet file into about one split per core, but all rows of a row group go to one split.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.isStreaming or scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < 2 * cores else scan
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

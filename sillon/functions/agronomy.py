@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sillon.functions.numeric import as_column, clip, flag, round_half_up
+from sillon.functions.reuse import built_once
 from sillon.rules import DEFAULT_RULES, Rules
 
 # Terms of the fertility index: soil measure, weight, ideal level, and whether more than the ideal earns nothing.
@@ -31,6 +32,7 @@ def cycle_duration() -> Column:
     return F.datediff("date_recolte", "date_semis")
 
 
+@built_once
 def soil_fertility() -> Column:
     """Weighted closeness of a soil test to the ideal, to 4 places; about 1 for a very good soil.
 

@@ -5,6 +5,8 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sillon.functions.numeric import as_column
+
 # The climate seasons and their months.
 SEASON_MONTHS = {
     "Harmattan": (12, 1, 2),
@@ -37,6 +39,12 @@ def year_month(day: Column | str) -> Column:
     return F.year(day) * 100 + F.month(day)
 
 
+def plausible_year(year: Column | str) -> Column:
+    """A declared year if it lies in 1900 to 2100, else 0, so that typing errors do not each get a partition."""
+    year = as_column(year)
+    return F.when(year.between(1900, 2100), year).otherwise(0)
+
+
 def utc_now() -> datetime:
     """The current UTC time without a zone, as the tables store times."""
     return datetime.now(UTC).replace(tzinfo=None)

@@ -7,11 +7,12 @@ precision, where a decimal column would overflow and fail the job.
 """
 
 import math
-from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sillon.functions.reuse import built_once
+
 MEASURE_PLACES = 9
 
 # Wider than the error of a short formula, narrower than the gap between numbers of 13 significant digits.
@@ -33,7 +34,8 @@ def finite(value: Column | str) -> Column:
     return F.when(is_finite(value), as_column(value))
 
 
-def finite_columns(names: Iterable[str]) -> dict[str, Column]:
+@built_once
+def finite_columns(*names: str) -> dict[str, Column]:
     """Argument for ``withColumns`` that turns the non-finite values of these columns into nulls."""
     return {name: finite(name) for name in names}
 

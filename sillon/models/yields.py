@@ -53,8 +53,9 @@ SCENARIO_WEATHER = {
 
 # The forest learns whole kilograms. Their sums are exact, so equally good splits are decided alike on every run.
 _KG_PER_TONNE = 1000
-# Every task ships statistics for all open nodes, so small tasks would spend their time on that.
-_ROWS_PER_TASK = 250_000
+# The number of tasks follows the rows and not the cluster, so that the forest is the same on any cluster.
+_ROWS_PER_TASK = 200_000
+_MIN_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -177,7 +178,7 @@ def fit_forest(features: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS)
     if not count:
         log.warning("no cycle has a yield and all features to train the yield model on")
         return None
-    tasks = max(features.sparkSession.sparkContext.defaultParallelism, math.ceil(count / _ROWS_PER_TASK))
+    tasks = max(_MIN_TASKS, math.ceil(count / _ROWS_PER_TASK))
     # Bootstrap weights are drawn by position, so the layout is fixed here; that also makes a recomputed partition
     # equal the lost one. Neighbours with the same crop and soil reach the same nodes, which suits the CPU cache.
     ordered = features.repartition(tasks, "cycle_id").sortWithinPartitions(

@@ -141,30 +141,47 @@ def alert_onsets(cycles: DataFrame, days: DataFrame, rules: Rules = DEFAULT_RULE
     spans = periods.groupBy(*sowing).agg(
         F.min("date_semis").alias("date_semis"), F.max("date_recolte").alias("date_recolte")
     )
-    day = F.struct("jour", to_units("bilan_hydrique").alias("balance"), "stress_thermique")
-    series = days_in_periods(spans, days).groupBy(*sowing).agg(F.sort_array(F.collect_list(day)).alias("days"))
-
-    own_days = F.filter("days", lambda day: day["jour"].between(F.col("date_semis"), F.col("date_recolte")))
-    walks = periods.hint("shuffle_hash").join(series, sowing).select(*PERIOD, _walk(own_days, rules).alias("walk"))
-    lowest = round_half_up(from_units(F.col("walk.lowest")), 1).alias("bilan_min")
-    return attach(cycles, walks, PERIOD).select("cycle_id", "walk.jour_deficit", lowest, "walk.jour_stress")
+    balance = F.when(F.isnotnull("bilan_hydrique"), F.struct("jour", to_units("bilan_hydrique").alias("balance")))
+    series = (
+        days_in_periods(spans, days)
+        .groupBy(*sowing)
+        .agg(
+            F.sort_array(F.collect_list(balance)).alias("balances"),
+            F.sort_array(F.collect_list(F.when(F.col("stress_thermique") == 1, F.col("jour")))).alias("stress_days"),
+        )
+    )
 
+    def in_period(day: Column) -> Column:
+        return day.between(F.col("date_semis"), F.col("date_recolte"))
 
-def _walk(days: Column, rules: Rules) -> Column:
-    """Fold sorted days into their running totals, the lowest balance and the first day past each threshold."""
     # Alerts are decided on the balance rounded to 0.1 mm, which is below the threshold from half a step under it.
     deficit = to_units(F.lit(rules.water_deficit - 0.05))
-
-    def step(state: Column, day: Column) -> Column:
-        balance = F.coalesce(state["balance"] + day["balance"], state["balance"], day["balance"])
-        stress_days = F.coalesce(state["stress_days"], F.lit(0)) + day["stress_thermique"]
-        return F.struct(
-            balance.alias("balance"),
-            stress_days.alias("stress_days"),
-            F.least(state["lowest"], balance).alias("lowest"),
-            F.coalesce(state["jour_deficit"], F.when(balance <= deficit, day["jour"])).alias("jour_deficit"),
-            F.coalesce(state["jour_stress"], F.when(stress_days > rules.stress_days, day["jour"])).alias("jour_stress"),
+    onsets = (
+        periods.hint("shuffle_hash")
+        .join(series, sowing)
+        .withColumn("balances", F.filter("balances", lambda day: in_period(day["jour"])))
+        .withColumn("lowest", _lowest_running_total(F.col("balances.balance")))
+        .select(
+            *PERIOD,
+            F.when(F.col("lowest") <= deficit, _first_day_down_to(F.col("balances"), deficit)).alias("jour_deficit"),
+            round_half_up(from_units(F.col("lowest")), 1).alias("bilan_min"),
+            F.get(F.filter("stress_days", in_period), rules.stress_days).alias("jour_stress"),
         )
+    )
+    return attach(cycles, onsets, PERIOD).select("cycle_id", "jour_deficit", "bilan_min", "jour_stress")
+
+
+def _lowest_running_total(values: Column) -> Column:
+    """Null for no values. Working backwards, it is each value plus the lowest total after it, if that is negative."""
+    nothing = F.lit(None).cast("double")
+    return F.aggregate(F.reverse(values), nothing, lambda later, value: value + F.least(later, F.lit(0.0)))
+
+
+def _first_day_down_to(days: Column, level: Column) -> Column:
+    """The day on which the running balance first reaches ``level``, given that it does."""
+
+    def step(total: Column, day: Column) -> Column:
+        extended = F.struct(day["jour"].alias("jour"), (total["balance"] + day["balance"]).alias("balance"))
+        return F.when(total["balance"] <= level, total).otherwise(extended)
 
-    state_type = "struct<balance: double, stress_days: int, lowest: double, jour_deficit: date, jour_stress: date>"
-    return F.aggregate(days, F.lit(None).cast(state_type), step)
+    return F.aggregate(F.slice(days, 2, F.size(days)), F.get(days, 0), step)["jour"]

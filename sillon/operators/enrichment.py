@@ -3,11 +3,12 @@
 The three steps are independent, so a report composes only those it needs and reads only their inputs.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sillon.functions import agronomy
 from sillon.functions.numeric import clip, exact_mean, exact_sum, finite, finite_columns, flag, round_half_up
+from sillon.functions.reuse import built_once
 from sillon.operators.intervals import with_period_aggregates
 from sillon.operators.keyed import all_present, attach
 from sillon.rules import DEFAULT_RULES, Rules
@@ -18,14 +19,14 @@ PRICE_KEY = ("culture", "annee")
 
 def finite_cycles(cycles: DataFrame) -> DataFrame:
     """Declared cycles with non-finite yields and inputs as nulls."""
-    return cycles.withColumns(finite_columns(CYCLE_AMOUNTS))
+    return cycles.withColumns(finite_columns(*CYCLE_AMOUNTS))
 
 
 def scored_plots(plots: DataFrame) -> DataFrame:
     """One row per plot, with its soil fertility index. Rows that repeat a plot are copies."""
     return (
         plots.dropDuplicates(["parcelle_id"])
-        .withColumns(finite_columns(["superficie_ha", *SOIL_TEST, "capacite_retention_eau"]))
+        .withColumns(finite_columns("superficie_ha", *SOIL_TEST, "capacite_retention_eau"))
         .withColumn("indice_fertilite_sol", agronomy.soil_fertility())
     )
 
@@ -42,31 +43,18 @@ def annual_prices(quotes: DataFrame) -> DataFrame:
 
 def with_weather_summary(cycles: DataFrame, days: DataFrame) -> DataFrame:
     """Add eight measures of the clean weather between sowing and harvest."""
-    return with_period_aggregates(
-        cycles,
-        days,
-        meteo_temp_moy_cycle=round_half_up(exact_mean("temp_moy"), 2),
-        meteo_temp_max_max=round_half_up(F.max("temp_max"), 2),
-        meteo_jours_stress=F.sum("stress_thermique").cast("int"),
-        meteo_pluie_totale_mm=round_half_up(exact_sum("precipitation_mm"), 1),
-        meteo_pluie_moy_mm=round_half_up(exact_mean("precipitation_mm"), 2),
-        meteo_bilan_hydrique=round_half_up(exact_sum("bilan_hydrique"), 1),
-        meteo_etp_totale=round_half_up(exact_sum("evapotranspiration"), 1),
-        meteo_ensoleillement_moy_h=round_half_up(exact_mean("ensoleillement_h"), 2),
-    )
+    return with_period_aggregates(cycles, days, **_weather_aggregates())
 
 
 def with_weather(cycles: DataFrame, days: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add the weather summary and what follows from its published figures: risk, water efficiency, alert flags."""
-    stress_days, balance = F.col("meteo_jours_stress"), F.col("meteo_bilan_hydrique")
-    return with_weather_summary(cycles, days).withColumns(
-        {
-            "score_risque_climatique": agronomy.climate_risk(stress_days, agronomy.cycle_duration(), balance, rules),
-            "efficience_eau": agronomy.yield_per_hundred("meteo_pluie_totale_mm"),
-            "alerte_deficit_hydrique": flag(balance < rules.water_deficit),
-            "alerte_stress_thermique": flag(stress_days > rules.stress_days),
-        }
-    )
+    return with_weather_summary(cycles, days).withColumns(_weather_indicators(rules))
+
+
+def with_alert_flags(cycles: DataFrame, days: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The part of :func:`with_weather` that alerts need. ``days`` need only a stress flag and a water balance."""
+    aggregates = {name: _weather_aggregates()[name] for name in ("meteo_jours_stress", "meteo_bilan_hydrique")}
+    return with_period_aggregates(cycles, days, **aggregates).withColumns(_alert_flags(rules))
 
 
 def with_plot(cycles: DataFrame, plots: DataFrame) -> DataFrame:
@@ -77,15 +65,8 @@ def with_plot(cycles: DataFrame, plots: DataFrame) -> DataFrame:
 
 def with_economics(cycles: DataFrame, quotes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add the year's mean price of the crop, revenue, input cost and margin per hectare, and fertiliser efficiency."""
-    revenue, cost = agronomy.gross_revenue(), agronomy.input_cost(rules)
-    return attach(cycles, annual_prices(quotes).drop("nb_cotations"), PRICE_KEY).withColumns(
-        {
-            "revenu_brut_fcfa_ha": revenue,
-            "cout_intrants_fcfa_ha": cost,
-            "marge_nette_fcfa_ha": revenue - cost,
-            "efficience_engrais": agronomy.yield_per_hundred("engrais_kg_ha"),
-        }
-    )
+    priced = attach(cycles, annual_prices(quotes).drop("nb_cotations"), PRICE_KEY)
+    return priced.withColumns(_money_indicators(rules))
 
 
 def enrich(
@@ -115,3 +96,42 @@ def growing_conditions(cycles: DataFrame, days: DataFrame, plots: DataFrame) ->
             "score_global": clip(rain * heat * soil, 0.5, 1.4),
         }
     )
+
+
+@built_once
+def _weather_aggregates() -> dict[str, Column]:
+    return {
+        "meteo_temp_moy_cycle": round_half_up(exact_mean("temp_moy"), 2),
+        "meteo_temp_max_max": round_half_up(F.max("temp_max"), 2),
+        "meteo_jours_stress": F.sum("stress_thermique").cast("int"),
+        "meteo_pluie_totale_mm": round_half_up(exact_sum("precipitation_mm"), 1),
+        "meteo_pluie_moy_mm": round_half_up(exact_mean("precipitation_mm"), 2),
+        "meteo_bilan_hydrique": round_half_up(exact_sum("bilan_hydrique"), 1),
+        "meteo_etp_totale": round_half_up(exact_sum("evapotranspiration"), 1),
+        "meteo_ensoleillement_moy_h": round_half_up(exact_mean("ensoleillement_h"), 2),
+    }
+
+
+@built_once
+def _weather_indicators(rules: Rules) -> dict[str, Column]:
+    risk = agronomy.climate_risk("meteo_jours_stress", agronomy.cycle_duration(), "meteo_bilan_hydrique", rules)
+    water_efficiency = agronomy.yield_per_hundred("meteo_pluie_totale_mm")
+    return {"score_risque_climatique": risk, "efficience_eau": water_efficiency, **_alert_flags(rules)}
+
+
+def _alert_flags(rules: Rules) -> dict[str, Column]:
+    return {
+        "alerte_deficit_hydrique": flag(F.col("meteo_bilan_hydrique") < rules.water_deficit),
+        "alerte_stress_thermique": flag(F.col("meteo_jours_stress") > rules.stress_days),
+    }
+
+
+@built_once
+def _money_indicators(rules: Rules) -> dict[str, Column]:
+    revenue, cost = agronomy.gross_revenue(), agronomy.input_cost(rules)
+    return {
+        "revenu_brut_fcfa_ha": revenue,
+        "cout_intrants_fcfa_ha": cost,
+        "marge_nette_fcfa_ha": revenue - cost,
+        "efficience_engrais": agronomy.yield_per_hundred("engrais_kg_ha"),
+    }

@@ -31,32 +31,36 @@ def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str = "ra
     return sliced.join(shift_table, "_slice").select(*frame.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
 
-def value_distribution(frame: DataFrame, keys: Sequence[str], value: Column | str) -> DataFrame:
-    """One row per group and distinct value, for :func:`quantile`. Null keys and values are left out.
+def value_counts(frame: DataFrame, keys: Sequence[str], value: Column | str) -> DataFrame:
+    """A stored table of each group's distinct values and their numbers of rows (``weight``), cut into slices.
 
-    ``weight`` counts the group's rows with that ``value``, ``below`` those with a lower one and ``total`` all.
+    Null keys and values are left out.
     """
     values = frame.select(*keys, value).toDF(*keys, "value").where(all_present([*keys, "value"]))
     counts = values.groupBy(*keys, "value").agg(F.count("*").alias("weight"))
     # `_all` stands in as the key when the whole table is one group.
     markers = {"_slice": F.spark_partition_id(), "_all": F.lit(0)}
-    sliced = materialize(counts.repartitionByRange(*keys, "value").withColumns(markers))
+    return materialize(counts.repartitionByRange(*keys, "value").withColumns(markers))
 
+
+def cumulative(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to :func:`value_counts` how many of the group's rows have a lower value (``below``) and its ``total``."""
     group = Window.partitionBy(*keys, "_all")
     part = [*keys, "_all", "_slice"]
-    parts = (
-        sliced.groupBy(*part)
-        .agg(F.sum("weight").alias("_size"))
-        .withColumn("_earlier", F.sum("_size").over(group.orderBy("_slice")) - F.col("_size"))
-        .withColumn("total", F.sum("_size").over(group))
+    sizes = counts.groupBy(*part).agg(F.sum("weight").alias("_size"))
+    parts = sizes.withColumns(
+        {
+            "_earlier": F.sum("_size").over(group.orderBy("_slice")) - F.col("_size"),
+            "total": F.sum("_size").over(group),
+        }
     )
     below_in_part = F.sum("weight").over(Window.partitionBy(*part).orderBy("value")) - F.col("weight")
     below = (F.col("_earlier") + below_in_part).alias("below")
-    return sliced.join(parts, part).select(*keys, "value", "weight", below, "total")
+    return attach(counts, parts, part).select(*keys, "value", "weight", below, "total")
 
 
 def quantile(fraction: float) -> Column:
-    """Aggregate over a :func:`value_distribution`: the exact quantile, interpolated linearly between two values."""
+    """Aggregate over a :func:`cumulative` table: the exact quantile, interpolated linearly between two values."""
 
     def value_at(position: Column) -> Column:
         return F.max(F.when(F.col("below") <= position, F.col("value")))
@@ -67,7 +71,7 @@ def quantile(fraction: float) -> Column:
 
 
 def quartiles() -> list[Column]:
-    """Aggregates over a :func:`value_distribution`: ``q1``, ``mediane`` and ``q3``."""
+    """Aggregates over a :func:`cumulative` table: ``q1``, ``mediane`` and ``q3``."""
     return [quantile(0.25).alias("q1"), quantile(0.5).alias("mediane"), quantile(0.75).alias("q3")]
 
 
@@ -79,7 +83,7 @@ def with_descending_ranks(frame: DataFrame, value: str, **scopes: Sequence[str])
     keyed = frame.withColumn("_order", F.coalesce(-F.col(value), F.lit(math.inf)))
     ranked = keyed
     for name, keys in scopes.items():
-        distribution = value_distribution(keyed, keys, "_order")
+        distribution = cumulative(value_counts(keyed, keys, "_order"), keys)
         ranks = distribution.select(*keys, F.col("value").alias("_order"), (F.col("below") + 1).alias(name))
         ranked = attach(ranked, ranks, [*keys, "_order"])
     return ranked.drop("_order")

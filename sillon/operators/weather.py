@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sillon.functions import agronomy, dates
 from sillon.functions.numeric import clip, exact_mean, exact_total, finite, round_half_up
+from sillon.functions.reuse import built_once
 from sillon.operators.keyed import winners
 from sillon.rules import DEFAULT_RULES, Rules
 from sillon.schemas import CLEAN_WEATHER, WEATHER_MEASURES
@@ -17,6 +18,7 @@ DAY_KEY = ("site_id", "jour")
 FILLED_MEASURES = ("temp_max", "temp_min", "temp_moy", "precipitation_mm", "evapotranspiration")
 
 
+@built_once
 def first_measures() -> list[Column]:
     """Aggregates: the measures of the reading with the lowest ``releve_id``, non-finite ones as nulls."""
     return [finite(F.min_by(name, "releve_id")).alias(name) for name in WEATHER_MEASURES]
@@ -33,19 +35,24 @@ def newest_downloads(downloaded_days: DataFrame) -> DataFrame:
     return winners(downloaded_days, DAY_KEY, [F.desc("recu_le"), F.desc("reponse_id"), "rang"])
 
 
+@built_once
+def day_features(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
+    """A day's stress flag, water balance, month, ISO week and climate season."""
+    return {
+        "stress_thermique": agronomy.stress_flag(rules),
+        "bilan_hydrique": agronomy.water_balance(),
+        "mois": F.month("jour"),
+        "semaine": F.weekofyear("jour"),
+        "saison": dates.climate_season("jour"),
+    }
+
+
 def with_day_features(days: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add the stress flag, water balance, month, ISO week and climate season."""
-    return days.withColumns(
-        {
-            "stress_thermique": agronomy.stress_flag(rules),
-            "bilan_hydrique": agronomy.water_balance(),
-            "mois": F.month("jour"),
-            "semaine": F.weekofyear("jour"),
-            "saison": dates.climate_season("jour"),
-        }
-    )
+    """Add the :func:`day_features`."""
+    return days.withColumns(day_features(rules))
 
 
+@built_once
 def capped_measures(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
     """The measures that have physical limits, held within them."""
     return {

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from sillon.operators import enrichment
-from sillon.operators.weather import clean_readings
+from sillon.operators.weather import clean_readings, first_readings, with_day_features
 from sillon.sources.raw import RawInputs
 
 
@@ -18,6 +18,11 @@ class FarmData(RawInputs):
         """Cycles with all enriched columns."""
         return enrichment.enrich(self.cycles(), self.clean_weather(), self.plots(), self.quotes())
 
+    def flagged_cycles(self) -> DataFrame:
+        """Cycles with their alert flags and the figures behind them, which capping and filling do not change."""
+        days = with_day_features(first_readings(self.readings()))
+        return enrichment.with_alert_flags(self.cycles_with(), days)
+
     def cycles_with(self, *, weather: bool = False, plot: bool = False, economics: bool = False) -> DataFrame:
         """Cycles with only the chosen parts of the enrichment. The inputs of the other parts are not read."""
         cycles = enrichment.finite_cycles(self.cycles())

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sillon.execution import materialize, new_folder
-from sillon.functions.dates import time_literal
+from sillon.functions.dates import plausible_year, time_literal
 from sillon.operators import enrichment
 from sillon.operators.keyed import CHANGE, as_first_load, attach
 from sillon.operators.weather import clean_readings
@@ -47,7 +47,7 @@ class IncrementalEnrichment:
     def table(self) -> PartitionedTable:
         """The enriched cycles, by year; ``changement`` tells how each differs from the first state."""
         schema = schema_of(ENRICHED_CYCLES, changement=STRING)
-        year = F.coalesce("annee", F.lit(0))
+        year = plausible_year("annee")
         return PartitionedTable(self.raw.spark, f"{self.folder}/dataset_enrichi", schema, ["cycle_id"], year)
 
     @property

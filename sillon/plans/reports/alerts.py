@@ -9,27 +9,27 @@ from sillon.plans.inputs import FarmData
 
 def alerted_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the cycles under a water or heat alert with the figures behind it."""
-    return alerts.cycles_under_alert(_flagged_cycles(spark, data_dir))
+    return alerts.cycles_under_alert(FarmData(spark, data_dir).flagged_cycles())
 
 
 def alerted_plot_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each farm its number of alerts of each type and the list of plots concerned."""
-    return alerts.plot_lists(alerts.raised_alerts(_flagged_cycles(spark, data_dir)))
+    return alerts.plot_lists(alerts.raised_alerts(FarmData(spark, data_dir).flagged_cycles()))
 
 
 def alerted_plots_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many distinct plots and farms each type of alert reached, per crop and year."""
-    return alerts.alert_reach(alerts.raised_alerts(_flagged_cycles(spark, data_dir)))
+    return alerts.alert_reach(alerts.raised_alerts(FarmData(spark, data_dir).flagged_cycles()))
 
 
 def alert_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the cycles with a water alert, a heat alert or none."""
-    return alerts.alert_shares(_flagged_cycles(spark, data_dir))
+    return alerts.alert_shares(FarmData(spark, data_dir).flagged_cycles())
 
 
 def alerts_by_plot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count water and heat alerts per plot."""
-    return alerts.alert_counts_by_plot(_flagged_cycles(spark, data_dir))
+    return alerts.alert_counts_by_plot(FarmData(spark, data_dir).flagged_cycles())
 
 
 def alert_yield_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,3 @@ def cycle_alert_onset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the day on which each cycle first crossed the water or heat threshold."""
     data = FarmData(spark, data_dir)
     return alerts.alert_onsets(data.cycles(), data.clean_weather())
-
-
-def _flagged_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FarmData(spark, data_dir).cycles_with(weather=True)

@@ -1,7 +1,9 @@
 SELECT *, nb_cycles / sum(nb_cycles) OVER (PARTITION BY culture) AS proportion
 FROM (
     SELECT culture,
-        ['Faible', 'Moyen', 'Élevé'][1 + (rendement_t_ha >= 5)::INT + (rendement_t_ha >= 20)::INT] AS niveau_performance,
+        CASE
+            WHEN rendement_t_ha < 5 THEN 'Faible' WHEN rendement_t_ha < 20 THEN 'Moyen' ELSE 'Élevé'
+        END AS niveau_performance,
         count(*) AS nb_cycles
     FROM production
     WHERE culture IS NOT NULL AND isfinite(rendement_t_ha)

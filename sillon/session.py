@@ -13,6 +13,15 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Weather that cleaning has just partitioned by site is joined on (site, block of days) where it lies.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Jobs share most of their stages; these let them share the compiled, warmed-up code as well.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Weather packs over 100,000 rows into a megabyte, so even small files and shuffles are worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The random forest shuffles large arrays of statistics.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Recording a Python call site for every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

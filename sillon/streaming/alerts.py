@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sillon.execution import cached
-from sillon.functions.dates import year_month
+from sillon.functions.dates import plausible_year, year_month
 from sillon.operators.alerts import alert_checks
-from sillon.operators.enrichment import with_weather
+from sillon.operators.enrichment import with_alert_flags
 from sillon.operators.keyed import attach
-from sillon.operators.weather import with_day_features
 from sillon.rules import DEFAULT_RULES, Rules
 from sillon.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, schema_of
 from sillon.sources.partitioned import PartitionedTable
@@ -30,7 +29,7 @@ def checks_table(spark: SparkSession, folder: str) -> PartitionedTable:
         annee=INT,
         active=BOOLEAN,
     )
-    year = F.coalesce("annee", F.lit(0))
+    year = plausible_year("annee")
     return PartitionedTable(spark, f"{folder}/alertes_courantes", schema, ("cycle_id", "type_alerte"), year)
 
 
@@ -46,11 +45,10 @@ def start_cycle_alerts(
 
     def apply(batch: DataFrame, _number: int) -> None:
         seen = readings_table(batch.sparkSession, f"{folder}/releves_par_mois", year_month("jour"))
-        remember_readings(seen, batch)
+        remember_readings(seen, batch, rules)
         with cached(_overlapping(cycles, batch)) as affected:
             first, last = affected.agg(year_month(F.min("date_semis")), year_month(F.max("date_recolte"))).first()
-            days = with_day_features(seen.read_range(first, last), rules)
-            checks = alert_checks(with_weather(affected, days, rules), rules)
+            checks = alert_checks(with_alert_flags(affected, seen.read_range(first, last), rules), rules)
             table = checks_table(batch.sparkSession, folder)
             table.merge(checks.select(*table.schema.names))
 

@@ -15,7 +15,9 @@ def stored_answers(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{_ANSWERS}")
 
 
-def start_scenario_scoring(requests: DataFrame, model_dir: str, folder: str, every: str | None = None) -> StreamingQuery:
+def start_scenario_scoring(
+    requests: DataFrame, model_dir: str, folder: str, every: str | None = None
+) -> StreamingQuery:
     """Validate and score each request with the saved yield model, and append its answer exactly once."""
     model = YieldModel.load(requests.sparkSession, f"{model_dir}/{YIELD_MODEL}")
     writer = resumable(model.answer(requests), f"{folder}/checkpoints/scenario_scoring", every)

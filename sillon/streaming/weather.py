@@ -7,13 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from sillon.functions.dates import week_start, year_month
 from sillon.operators.weather import DAY_KEY, capped_days, first_readings, resample_to_weeks
 from sillon.plans.refresh.merges import merge_downloads
+from sillon.rules import DEFAULT_RULES, Rules
 from sillon.schemas import (
     BIGINT,
     DATE,
     DAY_FEATURES,
     INT,
     TIMESTAMP,
-    WEATHER_DAYS,
     WEATHER_MEASURES,
     WEEKLY_WEATHER,
     doubles,
@@ -36,14 +36,17 @@ def weeks_table(spark: SparkSession, folder: str) -> PartitionedTable:
     return PartitionedTable(spark, f"{folder}/meteo_hebdo_courante", schema, key, year_month("semaine_debut"))
 
 
-def readings_table(spark: SparkSession, path: str, partition: Column) -> PartitionedTable:
-    """The lowest-numbered reading seen so far for every site and day."""
-    return PartitionedTable(spark, path, schema_of(WEATHER_DAYS, releve_id=BIGINT), DAY_KEY, partition)
+def readings_table(spark: SparkSession, path: str, partition: Column, *measures: str) -> PartitionedTable:
+    """Stress flag, water balance and the named measures of the lowest-numbered reading so far of each site and day."""
+    identity = schema_of(site_id=BIGINT, jour=DATE, releve_id=BIGINT)
+    schema = schema_of(identity, stress_thermique=INT, **doubles("bilan_hydrique", *measures))
+    return PartitionedTable(spark, path, schema, DAY_KEY, partition)
 
 
-def remember_readings(table: PartitionedTable, readings: DataFrame) -> list[int]:
-    """Merge a batch into a :func:`readings_table`; return the partitions that it has days in."""
-    return table.merge(first_readings(readings), version=-F.col("releve_id"))
+def remember_readings(table: PartitionedTable, readings: DataFrame, rules: Rules = DEFAULT_RULES) -> list[int]:
+    """Merge a batch, derived and capped, into a :func:`readings_table`; return the partitions that it has days in."""
+    days = capped_days(first_readings(readings), rules)
+    return table.merge(days.select(*table.schema.names), version=-F.col("releve_id"))
 
 
 def start_weather_ingest(responses: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -60,9 +63,11 @@ def start_weekly_weather(readings: DataFrame, folder: str, every: str | None = N
 
     def apply(batch: DataFrame, _number: int) -> None:
         # Days are filed under the month of their Monday, so a partition holds whole weeks.
-        seen = readings_table(batch.sparkSession, f"{folder}/releves_par_semaine", year_month(week_start("jour")))
-        days = capped_days(seen.read(remember_readings(seen, batch)))
+        month = year_month(week_start("jour"))
+        measures = ("temp_max", "temp_min", "temp_moy", "precipitation_mm")
+        seen = readings_table(batch.sparkSession, f"{folder}/releves_par_semaine", month, *measures)
+        days = seen.read(remember_readings(seen, batch))
         weeks = resample_to_weeks(days, F.count("*").cast("int").alias("nb_jours"))
-        weeks_table(batch.sparkSession, folder).merge(weeks)
+        weeks_table(batch.sparkSession, folder).rebuild_partitions(weeks)
 
     return resumable(readings, f"{folder}/checkpoints/weekly_weather", every).foreachBatch(apply).start()

@@ -25,7 +25,7 @@ SCHEMAS = {
     "alertes": schemas.ALERTS,
 }
 USUAL_YIELDS = {"Maïs": 3, "Manioc": 12, "Tomate": 24, "Fonio": 1}
-ODD_CROPS = ["maïs", "Maïs ", "Maïs", "", 'Haricot, "nain"', "x" * 60]
+ODD_CROPS = ["maïs", "Maïs ", "Mai\u0308s", "", 'Haricot, "nain"', "x" * 60]
 LONG_RAINS, SHORT_RAINS = "Grande Saison Pluies", "Petite Saison Pluies"
 JANUARY = datetime(2025, 1, 10, 6)
 
@@ -42,7 +42,8 @@ def write_tables(folder: Path, tables: Tables) -> str:
 
 def response_body(days: list, value: float = 20.0, **arrays: object) -> str:
     """An answer of the weather service in which every measure not given is ``value`` on each day."""
-    return json.dumps({"daily": {"time": days, **dict.fromkeys(SERVICE_FIELDS.values(), [value] * len(days)), **arrays}})
+    measures = dict.fromkeys(SERVICE_FIELDS.values(), [value] * len(days))
+    return json.dumps({"daily": {"time": days, **measures, **arrays}})
 
 
 def odd_network() -> Tables:
@@ -167,8 +168,9 @@ def _cycles(dice: random.Random, plots: list[dict]) -> list[dict]:
 
 def _quotes(dice: random.Random) -> list[dict]:
     rows = []
-    series = [(1, "Maïs", 150), (2, "Maïs", 150), (1, "Tomate", 150), (1, "Manioc", 60), (2, "maïs", 1), (2, "x" * 60, 2)]
-    for market, crop, weeks in series:
+    long_series = [(1, "Maïs", 150), (2, "Maïs", 150), (1, "Tomate", 150)]
+    short_series = [(1, "Manioc", 60), (2, "maïs", 1), (2, "x" * 60, 2)]
+    for market, crop, weeks in long_series + short_series:
         for week in range(weeks):
             sunday = date(2024, 12, 29) - timedelta(weeks=week)
             price = float(round(200 * (1 + 0.2 * math.sin(week / 8.3)) * dice.uniform(0.95, 1.05)))

@@ -20,7 +20,7 @@ def test_help_lists_every_plan_with_its_purpose():
 
 
 def test_parameters_become_typed_options():
-    options = cli.build_parser().parse_args(["latest_weather", "--data-dir", "in", "--start", "2024-01-31", "--any-end"])
+    options = cli.build_parser().parse_args("latest_weather --data-dir in --start 2024-01-31 --any-end".split())
     assert (options.start, options.end, options.limit) == (date(2024, 1, 31), None, 90)
 
 

@@ -4,11 +4,13 @@ import shutil
 from contextlib import nullcontext
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from sillon.errors import MissingDataError
 from sillon.execution import small_frame
+from sillon.models import anomalies
 from sillon.operators.keyed import as_first_load
 from sillon.plans.refresh import daily
 from sillon.plans.refresh.incremental import END_OF_CAMPAIGN, IncrementalEnrichment, enriched_incremental_refresh
@@ -83,7 +85,8 @@ def test_a_partition_lost_while_committing_is_recovered(spark, table, tmp_path,
     shutil.rmtree(tmp_path / "data" / "tranche=0")
     assert rows_of(table.read(), "key", "value") == [(1, "new"), (2, "b"), (11, "c")]
     table.merge(versions(spark, (12, "d", 1)))
-    assert rows_of(spark.read.parquet(f"{tmp_path}/data"), "key", "value") == [(1, "new"), (2, "b"), (11, "c"), (12, "d")]
+    plain_parquet = spark.read.parquet(f"{tmp_path}/data")
+    assert rows_of(plain_parquet, "key", "value") == [(1, "new"), (2, "b"), (11, "c"), (12, "d")]
 
 
 def test_a_stopped_first_load_is_no_table(spark, table, monkeypatch):
@@ -125,6 +128,31 @@ def test_incremental_refresh_equals_a_full_rebuild_even_if_stopped_and_repeated(
         assert_same_table(refreshed.toArrow(), rebuilt.append_column("changement", [changes]))
 
 
+def expected_daily_outputs(data_dir, scratch):
+    """The daily run's row counts by SQL, on a copy of the inputs whose weather is the merged weather."""
+    merged = run_sql(STATEMENTS["weather_upsert"], data_dir)
+    shutil.copytree(data_dir, scratch)
+    pq.write_table(merged.append_column("releve_id", [range(merged.num_rows)]), scratch / "meteo.parquet")
+
+    def result(name):
+        return run_sql(STATEMENTS[name], str(scratch)).to_pandas()
+
+    return sorted(
+        [
+            ("collect", "meteo_brute", merged.num_rows),
+            ("enrich", "meteo_nettoyee", len(result("weather_clean"))),
+            ("enrich", "meteo_hebdo", len(result("weekly_weather"))),
+            ("enrich", "dataset_enrichi", len(result("enriched_cycles"))),
+            *(("load", row.nom_table, row.nb_lignes) for row in result("load_report").itertuples()),
+            ("train", "importances", 16),
+            ("train", "segments", len(result("plot_profile"))),
+            ("train", "previsions", 26 * result("crop_price_history").culture.nunique()),
+            ("train", "anomalies", len(result("enriched_cycles").dropna(subset=anomalies.FEATURES))),
+            ("alert", "alertes", len(result("raised_alerts"))),
+        ]
+    )
+
+
 def test_a_killed_run_resumes_and_ends_like_a_rerun(spark, odd_dir, tmp_path):
     class DiesAfterOneTable(FolderWarehouse):
         def write(self, name, rows):
@@ -132,8 +160,9 @@ def test_a_killed_run_resumes_and_ends_like_a_rerun(spark, odd_dir, tmp_path):
             raise Killed
 
     folder = str(tmp_path)
+    doomed = DiesAfterOneTable(spark, f"{folder}/warehouse")
     with pytest.raises(Killed):
-        daily.DailyRun(spark, odd_dir, folder, RUN_AT, warehouse=DiesAfterOneTable(spark, f"{folder}/warehouse")).start()
+        daily.DailyRun(spark, odd_dir, folder, RUN_AT, warehouse=doomed).start()
     assert [path.name for path in (tmp_path / "warehouse").iterdir()] == ["meteo"]
 
     resumed = daily.DailyRun(spark, odd_dir, folder, RUN_AT, settings=SMALL_FOREST)
@@ -147,17 +176,12 @@ def test_a_killed_run_resumes_and_ends_like_a_rerun(spark, odd_dir, tmp_path):
     ]
 
     outputs = rows_of(daily.daily_refresh(spark, odd_dir, folder, RUN_AT + timedelta(days=1), SMALL_FOREST))
-    assert outputs == rows_of(resumed.outputs()) and len(outputs) == 12
-    for stage, output, statement in [
-        ("collect", "meteo_brute", "weather_upsert"),
-        ("enrich", "meteo_nettoyee", "weather_upsert"),
-        ("enrich", "dataset_enrichi", "enriched_cycles"),
-        ("train", "segments", "plot_profile"),
-    ]:
-        assert (stage, output, run_sql(STATEMENTS[statement], odd_dir).num_rows) in outputs
+    assert outputs == rows_of(resumed.outputs()) == expected_daily_outputs(odd_dir, tmp_path / "merged")
 
 
-@pytest.mark.parametrize(("failures", "states"), [(2, [(3, "done"), (1, "done")]), (3, [(3, "failed"), (0, "waiting")])])
+@pytest.mark.parametrize(
+    ("failures", "states"), [(2, [(3, "done"), (1, "done")]), (3, [(3, "failed"), (0, "waiting")])]
+)
 def test_a_stage_is_retried_twice_and_blocks_later_ones(spark, tmp_path, monkeypatch, failures, states):
     waits, errors = [], [OSError("store unreachable")] * failures
     monkeypatch.setattr(daily, "sleep", waits.append)

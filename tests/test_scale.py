@@ -60,7 +60,9 @@ def test_latest_prices_are_cut_down_before_the_shuffle(spark, sample_dir):
     assert re.search("WindowGroupLimit.*Partial", final_plan(lookups.latest_prices(spark, sample_dir)))
 
 
-@pytest.mark.parametrize("plan", [lookups.alerts_by_state, performance.performance_ranking, statistics.yield_box_by_crop])
+@pytest.mark.parametrize(
+    "plan", [lookups.alerts_by_state, performance.performance_ranking, statistics.yield_box_by_crop]
+)
 def test_rankings_and_quantiles_pass_through_no_single_task(spark, sample_dir, plan):
     assert not re.search("SinglePartition|percentile", final_plan(plan(spark, sample_dir)))
 

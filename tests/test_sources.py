@@ -69,7 +69,8 @@ def test_only_json_numbers_count_as_measures(spark):
 
 
 def test_bad_dates_are_skipped_without_shifting_the_others(spark):
-    answer = parsed(spark, response_body([None, "2024-06-02", "2024-02-30", "2024-06-02"], precipitation_sum=[1, 2, 3, 4]))
+    times = [None, "2024-06-02", "2024-02-30", "2024-06-02"]
+    answer = parsed(spark, response_body(times, precipitation_sum=[1, 2, 3, 4]))
     day = date(2024, 6, 2)
     assert rows_of(response_days(answer), "rang", "jour", "precipitation_mm") == [(1, day, 2), (3, day, 4)]
     assert rows_of(audit_responses(answer)) == [(0, 1, "ok", 2, 2, day, day)]
@@ -99,7 +100,7 @@ def test_fields_lose_their_quotes_and_padding(spark):
 
 
 def test_every_value_survives_csv(spark, tmp_path):
-    texts = [None, "", " a ", "a,b", '"', 'a\\"b', "a\nb", "a\r\nb", "#x", "\\N", "null", "Maïs", "x" * 9000]
+    texts = [None, "", " a ", "a,b", '"', 'a\\"b', "a\nb", "a\r\nb", "#x", "\\N", "null", "Mai\u0308s", "x" * 9000]
     moment = datetime(2024, 3, 31, 2, 30, 0, 123456)
     rows = [(text, number, 1 / (number + 3), date(9999, 12, 31), moment) for number, text in enumerate(texts)]
     original = small_frame(spark, rows, "t string, n int, x double, d date, at timestamp_ntz")

@@ -47,9 +47,10 @@ def test_ranks_share_ties_and_put_nulls_last(values):
 def test_quantiles_are_exact(values):
     rows, table = values
     fractions = (0, 0.05, 0.25, 0.5, 0.9, 1)
-    measured = ordering.value_distribution(table, ["g"], "x").groupBy("g").agg(*map(ordering.quantile, fractions))
-    for group, *quantiles in measured.collect():
-        assert quantiles == pytest.approx(np.quantile([x for _, g, x in rows if g == group and x is not None], fractions))
+    distribution = ordering.cumulative(ordering.value_counts(table, ["g"], "x"), ["g"])
+    for group, *quantiles in distribution.groupBy("g").agg(*map(ordering.quantile, fractions)).collect():
+        population = [x for _, g, x in rows if g == group and x is not None]
+        assert quantiles == pytest.approx(np.quantile(population, fractions))
 
 
 def test_a_value_exactly_on_a_fence_is_no_outlier(spark):

@@ -72,8 +72,8 @@ def test_row_order_and_held_out_yields_do_not_change_the_model(spark, odd_dir, t
     cycles = yields.with_split(FarmData(spark, odd_dir).enriched())
     leaked = F.when(F.col("jeu") == "test", F.col(yields.LABEL) + 500).otherwise(F.col(yields.LABEL))
     altered = jobs.TrainingData(cycles.withColumn(yields.LABEL, leaked).repartition(3, "saison"), SMALL_FOREST)
-    first, second = (rows_of(data.predictions(data.fit()), "cycle_id", "rendement_predit") for data in (training, altered))
-    assert first == second
+    first, second = (data.predictions(data.fit()) for data in (training, altered))
+    assert rows_of(first, "cycle_id", "rendement_predit") == rows_of(second, "cycle_id", "rendement_predit")
 
 
 def test_the_two_sides_add_up(spark, odd_dir, training):
