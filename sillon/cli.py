@@ -97,7 +97,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     with build_session(options.master) as spark:
         try:
             run(spark, options)
-        except (MissingDataError, ValueError) as error:
+        except (MissingDataError, FileExistsError, ValueError) as error:
             raise SystemExit(f"sillon: {error}") from error
 
 

@@ -20,6 +20,7 @@ from sillon.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SMALL_INPUT_BYTES_PER_CORE = 2**21
 _shared_folder_lock = threading.Lock()
 
 
@@ -69,17 +70,15 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a small input before work that is heavy per row. Large inputs are not shuffled.
-
-    Spark cuts even a small Parquet file into about one split per core, but all rows of a row group go to one split.
-    """
+    """Give every core a share of a small input before work that is heavy per row. Large inputs are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < 2 * cores else scan
+    size = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return scan.repartition(cores) if size < cores * _SMALL_INPUT_BYTES_PER_CORE else scan
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_once: int | None = None) -> list[Any]:
     """Submit independent Spark actions together, so that one's tail does not idle the cluster; return their results."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once or max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 

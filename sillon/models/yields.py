@@ -27,6 +27,8 @@ from sillon.sources.stored import read_stored, store
 log = logging.getLogger(__name__)
 
 LABEL = "rendement_t_ha"
+
+# What the model sees of a cycle: two indices, its weather, how it was farmed, its soil and its crop.
 FEATURES = (
     "indice_fertilite_sol",
     "score_risque_climatique",
@@ -53,9 +55,8 @@ SCENARIO_WEATHER = {
 
 # The forest learns whole kilograms. Their sums are exact, so equally good splits are decided alike on every run.
 _KG_PER_TONNE = 1000
-# The number of tasks follows the rows and not the cluster, so that the forest is the same on any cluster.
-_ROWS_PER_TASK = 200_000
-_MIN_TASKS = 8
+_MAX_ROWS_PER_TASK = 200_000
+_HEAP_BYTES_PER_FIT = 2**31
 
 
 @dataclass(frozen=True)
@@ -178,10 +179,9 @@ def fit_forest(features: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS)
     if not count:
         log.warning("no cycle has a yield and all features to train the yield model on")
         return None
-    tasks = max(_MIN_TASKS, math.ceil(count / _ROWS_PER_TASK))
     # Bootstrap weights are drawn by position, so the layout is fixed here; that also makes a recomputed partition
     # equal the lost one. Neighbours with the same crop and soil reach the same nodes, which suits the CPU cache.
-    ordered = features.repartition(tasks, "cycle_id").sortWithinPartitions(
+    ordered = features.repartition(_task_count(count), "cycle_id").sortWithinPartitions(
         "culture_enc", "matiere_organique_pct", "cycle_id"
     )
     learner = RandomForestRegressor(
@@ -191,13 +191,18 @@ def fit_forest(features: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS)
         featureSubsetStrategy="all",
         seed=settings.seed,
         cacheNodeIds=True,
-        maxMemoryInMB=64,
+        maxMemoryInMB=32,
     )
     kilograms = F.rint(F.col(LABEL) * _KG_PER_TONNE).alias("label")
     with cached(_with_vector(ordered).select("features", kilograms)) as examples:
         return learner.fit(examples)
 
 
+def fits_at_once(spark: SparkSession) -> int:
+    """How many forests the application's heap can grow side by side. Their size follows the settings, not the data."""
+    return max(spark._jvm.java.lang.Runtime.getRuntime().maxMemory() // _HEAP_BYTES_PER_FIT, 1)
+
+
 def predict(forest: Forest, features: DataFrame) -> DataFrame:
     """Add ``prediction``, the unrounded yield in tonnes per hectare."""
     if forest is None:
@@ -249,7 +254,8 @@ def cross_validate(features: DataFrame, settings: ForestSettings = DEFAULT_SETTI
         scores = accuracy(residuals(forest, features.where(fold == number))).first()
         return number, scores.nb_test, scores.r2, scores.mae
 
-    rows = concurrently(spark, *(partial(evaluate, number) for number in range(1, settings.folds + 1)))
+    evaluations = [partial(evaluate, number) for number in range(1, settings.folds + 1)]
+    rows = concurrently(spark, *evaluations, at_once=fits_at_once(spark))
     folds = small_frame(spark, rows, "pli int, nb_cycles bigint, r2 double, mae double")
     overall = {
         "r2_moy": F.avg("r2"),
@@ -267,6 +273,15 @@ def cross_validate(features: DataFrame, settings: ForestSettings = DEFAULT_SETTI
     return summary.select("*", F.inline("folds")).select("pli", "nb_total", "nb_cycles", "r2", "mae", *overall)
 
 
+def _task_count(rows: int) -> int:
+    """Set by the rows and not by the cluster, so that the forest is the same on any cluster.
+
+    Each task ships statistics for every open node, which costs as much as a few thousand rows. The square root
+    keeps that fixed cost in proportion until tasks reach their maximum size.
+    """
+    return max(2, round(math.sqrt(rows / 1000)), math.ceil(rows / _MAX_ROWS_PER_TASK))
+
+
 def _with_vector(features: DataFrame) -> DataFrame:
     # Refused scenarios pass through the forest with their missing values and have the prediction masked afterwards.
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep").transform(features)

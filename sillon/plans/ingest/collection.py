@@ -10,6 +10,7 @@ from sillon.execution import concurrently, new_folder, spread, stack
 from sillon.operators.keyed import all_present
 from sillon.operators.weather import with_day_features
 from sillon.schemas import INGESTED_WEATHER
+from sillon.sources import files
 from sillon.sources.csv_files import column_kinds, read_csv, read_csv_inferred, write_csv
 from sillon.sources.raw import RawInputs
 from sillon.sources.weather_responses import parse_responses, response_days
@@ -29,6 +30,8 @@ def raw_collection(spark: SparkSession, data_dir: str, output_dir: str | None =
     The output folder can be the input folder of the enrichment job.
     """
     output_dir = output_dir or new_folder(spark, "collection")
+    if files.is_same_place(spark, data_dir, output_dir):
+        raise ValueError("the collection job would replace its own inputs; choose another output folder")
     raw = RawInputs(spark, data_dir)
     weather = with_day_features(response_days(parse_responses(spread(raw.responses()))))
     data_sets = {

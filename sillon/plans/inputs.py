@@ -1,30 +1,48 @@
-"""The raw inputs of a plan, and the views of them that many plans start from."""
+"""The inputs of a plan, and the views of them that many plans start from."""
+
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from sillon.operators import enrichment
 from sillon.operators.weather import clean_readings, first_readings, with_day_features
+from sillon.sources.enriched import EnrichedStore
 from sillon.sources.raw import RawInputs
 
 
 class FarmData(RawInputs):
-    """Raw inputs with lazy cleaned and enriched views."""
+    """Raw inputs with lazy cleaned and enriched views.
+
+    The folder may instead be the output of the enrichment job. The views are then plain scans of it, so any number
+    of reports can be run without cleaning the weather again.
+    """
+
+    @cached_property
+    def stored(self) -> EnrichedStore | None:
+        """The enriched data in the folder, unless raw cycles lie there too, which may be newer."""
+        store = EnrichedStore(self.spark, self.folder)
+        return store if store.exists() and not self.holds("production") else None
 
     def clean_weather(self) -> DataFrame:
         """One clean row per site and day."""
-        return clean_readings(self.readings())
+        return self.stored.daily_weather() if self.stored else clean_readings(self.readings())
 
     def enriched(self) -> DataFrame:
         """Cycles with all enriched columns."""
+        if self.stored:
+            return self.stored.cycles()
         return enrichment.enrich(self.cycles(), self.clean_weather(), self.plots(), self.quotes())
 
     def flagged_cycles(self) -> DataFrame:
         """Cycles with their alert flags and the figures behind them, which capping and filling do not change."""
-        days = with_day_features(first_readings(self.readings()))
-        return enrichment.with_alert_flags(self.cycles_with(), days)
+        if self.stored:
+            return self.stored.cycles()
+        return enrichment.with_alert_flags(self.cycles_with(), with_day_features(first_readings(self.readings())))
 
     def cycles_with(self, *, weather: bool = False, plot: bool = False, economics: bool = False) -> DataFrame:
-        """Cycles with only the chosen parts of the enrichment. The inputs of the other parts are not read."""
+        """Cycles with at least the chosen parts of the enrichment. The inputs of the other parts are not read."""
+        if self.stored:
+            return self.stored.cycles()
         cycles = enrichment.finite_cycles(self.cycles())
         if weather:
             cycles = enrichment.with_weather(cycles, self.clean_weather())

@@ -20,7 +20,7 @@ from sillon.plans.reports.statistics import CORRELATED_COLUMNS, YIELD
 from sillon.sources import files
 from sillon.sources.stored import read_stored, store
 
-CROSS_VALIDATION = "validation_croisee"
+CROSS_VALIDATION, HEADLINES = "validation_croisee", "chiffres_cles"
 RESULTS = (IMPORTANCES, PREDICTIONS, CROSS_VALIDATION, SEGMENTS, FORECASTS, ANOMALIES)
 
 
@@ -37,8 +37,9 @@ def train_models(
         lambda: train_segmentation(enriched, model_dir),
         lambda: store_crop_forecasts(quotes, model_dir),
         lambda: store_anomalies(enriched, model_dir),
+        at_once=yields.fits_at_once(spark),
     )
-    return headline_figures(load_results(spark, model_dir))
+    return store(headline_figures(load_results(spark, model_dir)), f"{model_dir}/{HEADLINES}")
 
 
 def load_results(spark: SparkSession, model_dir: str) -> dict[str, DataFrame]:

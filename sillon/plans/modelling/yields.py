@@ -76,7 +76,7 @@ def score_scenarios(
 
 def crop_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the crop texts that the yield model accepts, with their codes."""
-    return yields.code_crops(FarmData(spark, data_dir).cycles())
+    return yields.code_crops(FarmData(spark, data_dir).cycles_with())
 
 
 def yield_features(spark: SparkSession, data_dir: str) -> DataFrame:

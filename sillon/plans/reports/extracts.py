@@ -9,9 +9,10 @@ from sillon.operators import alerts, performance
 from sillon.operators.lookups import in_crops
 from sillon.operators.profiling import box_statistics
 from sillon.operators.weather import site_climate
-from sillon.plans.enrichment.job import EnrichedStore
+from sillon.plans.enrichment.job import rebuild_enriched
 from sillon.plans.inputs import FarmData
 from sillon.plans.reports.performance import MAIN_CROPS
+from sillon.sources.enriched import EnrichedStore
 from sillon.sources.stored import store
 
 
@@ -52,6 +53,6 @@ def publish_extracts(enriched: EnrichedStore, output_dir: str) -> DataFrame:
 def dashboard_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Enrich the raw data once and publish the tables behind the dashboard pages from it."""
     output_dir = output_dir or new_folder(spark, "dashboard")
-    data, enriched = FarmData(spark, data_dir), EnrichedStore(spark, f"{output_dir}/enriched")
-    enriched.rebuild(data, data.clean_weather())
+    data = FarmData(spark, data_dir)
+    enriched = data.stored or rebuild_enriched(data, data.clean_weather(), f"{output_dir}/enriched")
     return publish_extracts(enriched, f"{output_dir}/extracts")

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sillon.execution import materialize
 from sillon.operators import lookups
 from sillon.operators.enrichment import enrich
 from sillon.operators.weather import clean_readings
@@ -29,7 +30,9 @@ def cycles_filtered(
 ) -> DataFrame:
     """Look up a page of enriched cycles by year, crop and plot."""
     data = FarmData(spark, data_dir)
-    page = lookups.cycle_page(data.cycles(), year, crop, plot, limit)
+    if data.stored:
+        return lookups.cycle_page(data.enriched(), year, crop, plot, limit)
+    page = materialize(lookups.cycle_page(data.cycles(), year, crop, plot, limit))
 
     def of_page(table: DataFrame, key: str) -> DataFrame:
         # A page has at most MAX_CYCLES_PER_PAGE rows, so its keys can prune the large tables before any shuffle.

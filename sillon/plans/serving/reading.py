@@ -6,9 +6,9 @@ from sillon.errors import MissingDataError
 from sillon.execution import new_folder
 from sillon.operators.lookups import matching
 from sillon.operators.performance import PERFORMANCE_VIEW, plot_results
-from sillon.plans.enrichment.job import EnrichedStore
 from sillon.plans.serving.alerts import ALERT_TABLE
 from sillon.plans.serving.load import folder_loader, warehouse_enriched_rows
+from sillon.sources.enriched import EnrichedStore
 from sillon.sources.fallback import first_available
 from sillon.sources.warehouse import SERVING_TABLES, Warehouse
 

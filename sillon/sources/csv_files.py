@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, FractionalType, IntegralType, StructType
 
 from sillon.functions.numeric import finite_columns
+from sillon.sources import files
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -15,6 +16,7 @@ _NULL_MARKER = "\x00\uffff"
 
 def write_csv(frame: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a CSV folder, by default in place of the last one. Nulls and non-finite numbers become empty fields."""
+    files.require_replaceable(frame.sparkSession, path)
     numbers = [field.name for field in frame.schema if isinstance(field.dataType, DoubleType)]
     writer = frame.withColumns(finite_columns(*numbers)).write.options(**_DIALECT)
     writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path, mode=mode)

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -23,6 +23,21 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to overwrite anything but an earlier Spark result, so that a mistyped output folder destroys nothing."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location) or is_complete(spark, path):
+        return
+    if not all(name.startswith(("part-", "_", ".")) for name in list_names(spark, path)):
+        raise FileExistsError(f"{path} is not the result of an earlier run and will not be replaced")
+
+
+def is_same_place(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two spellings of a path name one place."""
+    places = (locate(spark, path) for path in (first, second))
+    return len({file_system.makeQualified(location).toString() for file_system, location in places}) == 1
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it is absent."""
     file_system, location = locate(spark, folder)

@@ -1,6 +1,7 @@
 """A durable record of how far a job has come."""
 
 import json
+from bisect import bisect_left
 from dataclasses import dataclass
 from typing import Any
 
@@ -18,19 +19,30 @@ class Ledger:
 
     def append(self, **entry: Any) -> None:
         """Add an entry. It is either recorded whole or not at all."""
-        files.create_text(self.spark, f"{self.folder}/{len(self._names()):09d}.json", json.dumps(entry))
+        files.create_text(self.spark, self._path(self._length()), json.dumps(entry))
 
     def entries(self) -> list[dict[str, Any]]:
         """All entries, oldest first."""
-        return [self._read(name) for name in self._names()]
+        return [self._read(number) for number in range(self._length())]
 
     def last(self) -> dict[str, Any]:
         """The newest entry; empty if there is none."""
-        names = self._names()
-        return self._read(names[-1]) if names else {}
+        length = self._length()
+        return self._read(length - 1) if length else {}
 
-    def _names(self) -> list[str]:
-        return [name for name in files.list_names(self.spark, self.folder) if name.endswith(".json")]
+    def _length(self) -> int:
+        """Found by bisection: a stream adds entries with every batch, so listing them would get ever slower."""
 
-    def _read(self, name: str) -> dict[str, Any]:
-        return json.loads(files.read_text(self.spark, f"{self.folder}/{name}"))
+        def is_free(number: int) -> bool:
+            return not files.exists(self.spark, self._path(number))
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, lo=bound // 2, key=is_free)
+
+    def _path(self, number: int) -> str:
+        return f"{self.folder}/{number:09d}.json"
+
+    def _read(self, number: int) -> dict[str, Any]:
+        return json.loads(files.read_text(self.spark, self._path(number)))

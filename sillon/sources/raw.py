@@ -63,6 +63,10 @@ class RawInputs:
         """Alerts left by earlier runs."""
         return self._read("alertes", schemas.ALERTS)
 
+    def holds(self, name: str) -> bool:
+        """Whether the folder has a table of that name."""
+        return any(files.exists(self.spark, f"{self.folder}/{name}.{kind}") for kind in ("parquet", "csv"))
+
     def _read(self, name: str, schema: StructType) -> DataFrame:
         path = f"{self.folder}/{name}"
         if files.exists(self.spark, f"{path}.parquet"):

@@ -48,7 +48,8 @@ def start_cycle_alerts(
         remember_readings(seen, batch, rules)
         with cached(_overlapping(cycles, batch)) as affected:
             first, last = affected.agg(year_month(F.min("date_semis")), year_month(F.max("date_recolte"))).first()
-            checks = alert_checks(with_alert_flags(affected, seen.read_range(first, last), rules), rules)
+            days = seen.read([] if first is None else range(first, last + 1))
+            checks = alert_checks(with_alert_flags(affected, days, rules), rules)
             table = checks_table(batch.sparkSession, folder)
             table.merge(checks.select(*table.schema.names))
 

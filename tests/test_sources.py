@@ -170,6 +170,17 @@ def test_an_unfinished_result_is_not_read(spark, tmp_path):
         read_stored(spark, str(tmp_path / "result"))
 
 
+def test_only_earlier_results_are_ever_replaced(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for write, path in ((store, tmp_path), (write_csv, notes)):
+        with pytest.raises(FileExistsError):
+            write(spark.range(1), str(path))
+    with pytest.raises(ValueError, match="own inputs"):
+        raw_collection(spark, str(tmp_path), f"file:{tmp_path}/")
+    assert notes.read_text() == "keep me"
+
+
 def test_ledger_keeps_order_ignores_drafts_and_replaces_nothing(spark, tmp_path):
     ledger = Ledger(spark, str(tmp_path))
     assert ledger.last() == {}
