@@ -52,6 +52,7 @@ def build_parser() -> argparse.ArgumentParser:
     """One command per plan, whose options are the plan's parameters, and one per streaming job."""
     parser = argparse.ArgumentParser(prog="sillon", description="Farm analytics on Apache Spark.")
     parser.add_argument("--master", help="Spark master, such as local[8]; leave out under spark-submit")
+    parser.add_argument("--conf", metavar="NAME=VALUE", action="append", default=[], help="a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     for name, plan in find_plans().items():
@@ -94,7 +95,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("sillon").setLevel(logging.INFO)
-    with build_session(options.master) as spark:
+    settings = {name: value for name, _, value in (setting.partition("=") for setting in options.conf)}
+    with build_session(options.master, settings) as spark:
         try:
             run(spark, options)
         except (MissingDataError, FileExistsError, ValueError) as error:

@@ -12,7 +12,7 @@ from sillon.models.segments import Segmentation, compare_segment_counts, summari
 from sillon.models.yields import DEFAULT_SETTINGS, ForestSettings
 from sillon.operators import alerts, performance, profiling
 from sillon.plans.inputs import FarmData
-from sillon.plans.modelling.anomalies import ANOMALIES, store_anomalies
+from sillon.plans.modelling.anomalies import ANOMALIES, ANOMALY_SUMMARY, store_anomalies
 from sillon.plans.modelling.prices import FORECASTS, store_crop_forecasts
 from sillon.plans.modelling.segments import SEGMENT_MODEL, SEGMENTS, train_segmentation
 from sillon.plans.modelling.yields import IMPORTANCES, PREDICTIONS, TrainingData, train_yield_model
@@ -21,7 +21,7 @@ from sillon.sources import files
 from sillon.sources.stored import read_stored, store
 
 CROSS_VALIDATION, HEADLINES = "validation_croisee", "chiffres_cles"
-RESULTS = (IMPORTANCES, PREDICTIONS, CROSS_VALIDATION, SEGMENTS, FORECASTS, ANOMALIES)
+RESULTS = (IMPORTANCES, PREDICTIONS, CROSS_VALIDATION, SEGMENTS, FORECASTS, ANOMALIES, ANOMALY_SUMMARY)
 
 
 def train_models(
@@ -121,9 +121,11 @@ def _profiles(enriched: DataFrame) -> dict[str, Callable[[], DataFrame]]:
 def _diagnostics(quotes: DataFrame, model_dir: str) -> dict[str, Callable[[], DataFrame]]:
     spark = quotes.sparkSession
     results = load_results(spark, model_dir)
+    split = results[PREDICTIONS].withColumnRenamed("rendement_reel", YIELD)
     plots = results[SEGMENTS].drop("segment", "segment_label")
     curves = materialize(prices.fitted_weeks(prices.weekly_prices(quotes, prices.PER_CROP), prices.PER_CROP))
     return {
+        "train_test_summary": lambda: yields.compare_sides(split),
         "yield_model_metrics": lambda: yields.reported_accuracy(results[PREDICTIONS]),
         "residual_histogram": lambda: profiling.histogram(results[PREDICTIONS], "residu", 20, nb_cycles=F.lit(True)),
         "segment_count_sweep": lambda: compare_segment_counts(plots),

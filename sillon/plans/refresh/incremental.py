@@ -96,7 +96,7 @@ def enriched_incremental_refresh(
 ) -> DataFrame:
     """Bring the stored enriched cycles up to date, and tell which changed since the ``baseline`` they started from."""
     enriched = IncrementalEnrichment(RawInputs(spark, data_dir), output_dir or new_folder(spark, "incremental"))
-    if not enriched.progress.last():
+    if not (enriched.table.exists() and enriched.progress.last()):
         enriched.build(baseline)
     enriched.refresh()
     return enriched.table.read()

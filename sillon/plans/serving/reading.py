@@ -7,7 +7,7 @@ from sillon.execution import new_folder
 from sillon.operators.lookups import matching
 from sillon.operators.performance import PERFORMANCE_VIEW, plot_results
 from sillon.plans.serving.alerts import ALERT_TABLE
-from sillon.plans.serving.load import folder_loader, warehouse_enriched_rows
+from sillon.plans.serving.load import open_loader, warehouse_enriched_rows
 from sillon.sources.enriched import EnrichedStore
 from sillon.sources.fallback import first_available
 from sillon.sources.warehouse import SERVING_TABLES, Warehouse
@@ -49,4 +49,4 @@ def served_performance(
     """Load the enriched serving table and read its performance view with SQL, as an application would."""
     output_dir = output_dir or new_folder(spark, "load")
     warehouse_enriched_rows(spark, data_dir, output_dir)
-    return query_warehouse(folder_loader(spark, output_dir).warehouse, _PERFORMANCE_OF_CROP, crop=crop)
+    return query_warehouse(open_loader(spark, output_dir).warehouse, _PERFORMANCE_OF_CROP, crop=crop)

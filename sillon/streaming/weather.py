@@ -46,7 +46,8 @@ def readings_table(spark: SparkSession, path: str, partition: Column, *measures:
 def remember_readings(table: PartitionedTable, readings: DataFrame, rules: Rules = DEFAULT_RULES) -> list[int]:
     """Merge a batch, derived and capped, into a :func:`readings_table`; return the partitions that it has days in."""
     days = capped_days(first_readings(readings), rules)
-    return table.merge(days.select(*table.schema.names), version=-F.col("releve_id"))
+    # The highest version wins a merge, and inverting the bits reverses the order of ids without overflow.
+    return table.merge(days.select(*table.schema.names), version=F.bitwise_not("releve_id"))
 
 
 def start_weather_ingest(responses: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
