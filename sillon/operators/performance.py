@@ -72,10 +72,10 @@ def season_results(cycles: DataFrame) -> DataFrame:
     return _grouped(cycles, "annee", "saison").agg(label, _cycle_count(), *_mean_yield_and_margin())
 
 
-def plot_fertility(cycles: DataFrame) -> DataFrame:
-    """The fertility index and number of cycles of each plot."""
-    index = exact_mean("indice_fertilite_sol", 4).alias("indice_fertilite_sol")
-    return _grouped(cycles, "parcelle_id").agg(_cycle_count(), index)
+def plot_fertility(cycles: DataFrame, soils: DataFrame) -> DataFrame:
+    """Each plot's number of cycles and its fertility index from ``soils``: scored plots or enriched cycles."""
+    indices = soils.select("parcelle_id", "indice_fertilite_sol").distinct()
+    return _grouped(cycles, "parcelle_id").agg(_cycle_count()).join(indices, "parcelle_id", "left")
 
 
 def crop_accounts(cycles: DataFrame) -> DataFrame:

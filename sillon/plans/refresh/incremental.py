@@ -23,6 +23,7 @@ from sillon.sources.raw import RawInputs
 
 # The day after the last growing season of the collection period.
 END_OF_CAMPAIGN = datetime(2024, 12, 1)
+MAX_BROADCAST_SITES = 2_000_000
 
 _CYCLE_AND_WEATHER = (
     "cycle_id",
@@ -74,9 +75,14 @@ class IncrementalEnrichment:
         new_cycles = cycles.join(stored, "cycle_id", "left_anti").select("site_id")
         arrivals = new_readings.select("site_id", "recu_le").unionByName(new_cycles, allowMissingColumns=True)
         stale_sites = materialize(arrivals.groupBy("site_id").agg(F.max("recu_le").alias("latest")))
-
-        stale_weather = clean_readings(attach(readings, stale_sites, ["site_id"], "left_semi"))
-        summarised = enrichment.with_weather(attach(cycles, stale_sites, ["site_id"], "left_semi"), stale_weather)
+        site_count, latest = stale_sites.agg(F.count("*"), F.max("latest")).first()
+
+        # Raw readings must not be shuffled by site. If the sites are too many to broadcast, all readings are
+        # cleaned, and the join with the stale cycles leaves out the others.
+        if site_count <= MAX_BROADCAST_SITES:
+            readings = readings.join(F.broadcast(stale_sites), "site_id", "left_semi")
+        stale_cycles = attach(cycles, stale_sites, ["site_id"], "left_semi")
+        summarised = enrichment.with_weather(stale_cycles, clean_readings(readings))
         untouched = attach(stored, stale_sites, ["site_id"], "left_anti")
         current = (
             summarised.select(*_CYCLE_AND_WEATHER)
@@ -87,7 +93,6 @@ class IncrementalEnrichment:
         self.table.merge(materialize(_differing(current, stored)))
 
         # The latest arrival time is looked at again next time, as more readings may yet be stamped with it.
-        latest = stale_sites.agg(F.max("latest")).first()[0]
         self.progress.append(weather_from=latest.isoformat() if latest else weather_from)
 
 

@@ -33,7 +33,7 @@ def publish_extracts(enriched: EnrichedStore, output_dir: str) -> DataFrame:
         },
         "parcelles": {
             "yield_box_by_plot": lambda: box_statistics(cycles, ["parcelle_id", "culture"], "rendement_t_ha"),
-            "fertility_by_plot": lambda: performance.plot_fertility(in_crops(cycles, MAIN_CROPS)),
+            "fertility_by_plot": lambda: performance.plot_fertility(in_crops(cycles, MAIN_CROPS), cycles),
         },
         "marche": {
             "crop_economics": lambda: performance.crop_accounts(cycles),

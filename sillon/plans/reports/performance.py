@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from sillon.operators import performance
+from sillon.operators.enrichment import scored_plots
 from sillon.operators.lookups import in_crops
 from sillon.operators.weather import site_climate
 from sillon.plans.inputs import FarmData
@@ -54,7 +55,9 @@ def season_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fertility_by_plot(spark: SparkSession, data_dir: str, crops: Sequence[str] | None = MAIN_CROPS) -> DataFrame:
     """Give the soil fertility of the plots that grew any of the chosen crops; ``None`` keeps all crops."""
-    return performance.plot_fertility(in_crops(FarmData(spark, data_dir).cycles_with(plot=True), crops))
+    data = FarmData(spark, data_dir)
+    soils = data.enriched() if data.stored else scored_plots(data.plots())
+    return performance.plot_fertility(in_crops(data.cycles_with(), crops), soils)
 
 
 def crop_economics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sillon.execution import cached
+from sillon.execution import cached, concurrently
 from sillon.functions.dates import plausible_year, year_month
 from sillon.operators.alerts import alert_checks
 from sillon.operators.enrichment import with_alert_flags
@@ -13,11 +13,11 @@ from sillon.rules import DEFAULT_RULES, Rules
 from sillon.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, schema_of
 from sillon.sources.partitioned import PartitionedTable
 from sillon.streaming.arrivals import resumable
-from sillon.streaming.weather import readings_table, remember_readings
+from sillon.streaming.history import ReadingHistory
 
 
-def checks_table(spark: SparkSession, folder: str) -> PartitionedTable:
-    """Each cycle's latest value against each threshold. An alert is raised or withdrawn through ``active``."""
+def alerts_table(spark: SparkSession, folder: str) -> PartitionedTable:
+    """Every alert raised so far with its latest value. A withdrawn one is no longer ``active``."""
     schema = schema_of(
         cycle_id=BIGINT,
         type_alerte=STRING,
@@ -29,29 +29,28 @@ def checks_table(spark: SparkSession, folder: str) -> PartitionedTable:
         annee=INT,
         active=BOOLEAN,
     )
-    year = plausible_year("annee")
-    return PartitionedTable(spark, f"{folder}/alertes_courantes", schema, ("cycle_id", "type_alerte"), year)
+    key = ("cycle_id", "type_alerte")
+    return PartitionedTable(spark, f"{folder}/alertes_courantes", schema, key, plausible_year("annee"))
 
 
 def active_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The alerts that hold given all weather read so far."""
-    return checks_table(spark, folder).read().where("active").drop("annee", "active")
+    return alerts_table(spark, folder).read().where("active").drop("annee", "active")
 
 
 def start_cycle_alerts(
     readings: DataFrame, cycles: DataFrame, folder: str, every: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
-    """Keep :func:`checks_table` current. A batch rechecks only the cycles that overlap its days at their site."""
+    """Raise, revise and withdraw stored alerts. A batch rechecks the cycles that overlap its days at their site."""
 
     def apply(batch: DataFrame, _number: int) -> None:
-        seen = readings_table(batch.sparkSession, f"{folder}/releves_par_mois", year_month("jour"))
-        remember_readings(seen, batch, rules)
+        spark = batch.sparkSession
+        history = ReadingHistory(spark, f"{folder}/releves_par_mois", year_month("jour"), rules=rules)
+        table = alerts_table(spark, folder)
         with cached(_overlapping(cycles, batch)) as affected:
-            first, last = affected.agg(year_month(F.min("date_semis")), year_month(F.max("date_recolte"))).first()
-            days = seen.read([] if first is None else range(first, last + 1))
-            checks = alert_checks(with_alert_flags(affected, days, rules), rules)
-            table = checks_table(batch.sparkSession, folder)
-            table.merge(checks.select(*table.schema.names))
+            months, _ = concurrently(spark, lambda: _months_spanned(affected), lambda: history.append(batch))
+            checks = alert_checks(with_alert_flags(affected, history.days(months), rules), rules)
+            table.merge(_worth_storing(checks.select(*table.schema.names), table))
 
     return resumable(readings, f"{folder}/checkpoints/cycle_alerts", every).foreachBatch(apply).start()
 
@@ -60,3 +59,16 @@ def _overlapping(cycles: DataFrame, readings: DataFrame) -> DataFrame:
     spans = readings.groupBy("site_id").agg(F.min("jour").alias("first"), F.max("jour").alias("last"))
     overlap = (F.col("date_semis") <= F.col("last")) & (F.col("date_recolte") >= F.col("first"))
     return attach(cycles, spans, ["site_id"], "inner").where(overlap).drop("first", "last")
+
+
+def _months_spanned(cycles: DataFrame) -> range:
+    first, last = cycles.agg(year_month(F.min("date_semis")), year_month(F.max("date_recolte"))).first()
+    return range(0) if first is None else range(first, last + 1)
+
+
+def _worth_storing(checks: DataFrame, table: PartitionedTable) -> DataFrame:
+    """The checks that raise an alert or concern a stored one."""
+    if not table.exists():
+        return checks.where("active")
+    stored = table.read().select(*table.keys, F.lit(True).alias("stored"))
+    return checks.join(stored, list(table.keys), "left").where(F.col("active") | F.col("stored")).drop("stored")

@@ -1,13 +1,13 @@
 """Streams of weather answers and daily readings."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sillon.execution import concurrently
 from sillon.functions.dates import week_start, year_month
-from sillon.operators.weather import DAY_KEY, capped_days, first_readings, resample_to_weeks
+from sillon.operators.weather import DAY_KEY, resample_to_weeks
 from sillon.plans.refresh.merges import merge_downloads
-from sillon.rules import DEFAULT_RULES, Rules
 from sillon.schemas import (
     BIGINT,
     DATE,
@@ -19,8 +19,11 @@ from sillon.schemas import (
     doubles,
     schema_of,
 )
-from sillon.sources.partitioned import PartitionedTable
+from sillon.sources.partitioned import PartitionedTable, partitions_of
 from sillon.streaming.arrivals import resumable
+from sillon.streaming.history import ReadingHistory
+
+_WEEKLY_MEASURES = ("temp_max", "temp_min", "temp_moy", "precipitation_mm")
 
 
 def downloads_table(spark: SparkSession, folder: str) -> PartitionedTable:
@@ -36,22 +39,8 @@ def weeks_table(spark: SparkSession, folder: str) -> PartitionedTable:
     return PartitionedTable(spark, f"{folder}/meteo_hebdo_courante", schema, key, year_month("semaine_debut"))
 
 
-def readings_table(spark: SparkSession, path: str, partition: Column, *measures: str) -> PartitionedTable:
-    """Stress flag, water balance and the named measures of the lowest-numbered reading so far of each site and day."""
-    identity = schema_of(site_id=BIGINT, jour=DATE, releve_id=BIGINT)
-    schema = schema_of(identity, stress_thermique=INT, **doubles("bilan_hydrique", *measures))
-    return PartitionedTable(spark, path, schema, DAY_KEY, partition)
-
-
-def remember_readings(table: PartitionedTable, readings: DataFrame, rules: Rules = DEFAULT_RULES) -> list[int]:
-    """Merge a batch, derived and capped, into a :func:`readings_table`; return the partitions that it has days in."""
-    days = capped_days(first_readings(readings), rules)
-    # The highest version wins a merge, and inverting the bits reverses the order of ids without overflow.
-    return table.merge(days.select(*table.schema.names), version=F.bitwise_not("releve_id"))
-
-
 def start_weather_ingest(responses: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Keep :func:`downloads_table` current from a stream of weather answers, setting unusable ones aside."""
+    """Keep the newest download of every site and day stored as weather answers arrive, setting unusable ones aside."""
 
     def apply(batch: DataFrame, number: int) -> None:
         merge_downloads(downloads_table(batch.sparkSession, folder), batch, f"{folder}/reponses_ecartees/lot={number}")
@@ -60,15 +49,15 @@ def start_weather_ingest(responses: DataFrame, folder: str, every: str | None =
 
 
 def start_weekly_weather(readings: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Keep :func:`weeks_table` current from a stream of repeated and late daily readings."""
+    """Keep the stored weeks current as repeated and late daily readings arrive."""
+    # Days are filed under the month of their Monday, so a partition holds whole weeks.
+    month = year_month(week_start("jour"))
 
     def apply(batch: DataFrame, _number: int) -> None:
-        # Days are filed under the month of their Monday, so a partition holds whole weeks.
-        month = year_month(week_start("jour"))
-        measures = ("temp_max", "temp_min", "temp_moy", "precipitation_mm")
-        seen = readings_table(batch.sparkSession, f"{folder}/releves_par_semaine", month, *measures)
-        days = seen.read(remember_readings(seen, batch))
-        weeks = resample_to_weeks(days, F.count("*").cast("int").alias("nb_jours"))
-        weeks_table(batch.sparkSession, folder).rebuild_partitions(weeks)
+        spark = batch.sparkSession
+        history = ReadingHistory(spark, f"{folder}/releves_par_semaine", month, _WEEKLY_MEASURES)
+        touched, _ = concurrently(spark, lambda: partitions_of(batch, month), lambda: history.append(batch))
+        weeks = resample_to_weeks(history.days(touched), F.count("*").cast("int").alias("nb_jours"))
+        weeks_table(spark, folder).rebuild_partitions(weeks)
 
     return resumable(readings, f"{folder}/checkpoints/weekly_weather", every).foreachBatch(apply).start()

@@ -12,7 +12,7 @@ from sillon.errors import MissingDataError
 from sillon.execution import small_frame
 from sillon.models import anomalies
 from sillon.operators.keyed import as_first_load
-from sillon.plans.refresh import daily
+from sillon.plans.refresh import daily, incremental
 from sillon.plans.refresh.incremental import END_OF_CAMPAIGN, IncrementalEnrichment, enriched_incremental_refresh
 from sillon.plans.refresh.merges import cycle_corrections_merge, weather_upsert
 from sillon.schemas import INT, STRING, schema_of
@@ -104,7 +104,9 @@ def test_merging_the_same_changes_again_alters_nothing(spark, odd_dir, tmp_path,
     assert {row[-1] for row in first} == {"inserted", "updated", "unchanged"}
 
 
-def test_incremental_refresh_equals_a_full_rebuild_even_if_stopped_and_repeated(spark, odd_dir, tmp_path, monkeypatch):
+@pytest.mark.parametrize("broadcast_limit", [0, incremental.MAX_BROADCAST_SITES])
+def test_a_stopped_and_repeated_refresh_equals_a_full_rebuild(spark, odd_dir, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(incremental, "MAX_BROADCAST_SITES", broadcast_limit)
     early = {
         name: [row for row in rows if row.get("recu_le", datetime.min) < END_OF_CAMPAIGN]
         for name, rows in odd_network().items()
