@@ -168,7 +168,7 @@ def alert_onsets(cycles: DataFrame, days: DataFrame, rules: Rules = DEFAULT_RULE
             F.get(F.filter("stress_days", in_period), rules.stress_days).alias("jour_stress"),
         )
     )
-    return attach(cycles, onsets, PERIOD).select("cycle_id", "jour_deficit", "bilan_min", "jour_stress")
+    return attach(cycles.select("cycle_id", *PERIOD), onsets.hint("shuffle_hash"), PERIOD).drop(*PERIOD)
 
 
 def _lowest_running_total(values: Column) -> Column:

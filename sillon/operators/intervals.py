@@ -49,7 +49,7 @@ def with_period_aggregates(cycles: DataFrame, days: DataFrame, **aggregates: Col
         .groupBy(*PERIOD)
         .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
     )
-    return attach(cycles, summaries, PERIOD)
+    return attach(cycles, summaries.hint("shuffle_hash"), PERIOD)
 
 
 def day_block(day: Column | str) -> Column:

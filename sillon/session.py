@@ -16,6 +16,8 @@ SETTINGS = {
     # Jobs share most of their stages; these let them share the compiled, warmed-up code as well.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # The JVM only interprets larger methods; such a stage is faster without whole-stage code generation.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Weather packs over 100,000 rows into a megabyte, so even small files and shuffles are worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",

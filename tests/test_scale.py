@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from sillon.execution import materialize, shared_folder
+from sillon.operators.conform import conform
 from sillon.operators.keyed import attach
 from sillon.plans.inputs import FarmData
 from sillon.plans.reports import alerts, lookups, performance, statistics
+from sillon.sources.warehouse import SERVING_TABLES
 from tests.helpers import configured, final_plan
 
 NO_ESTIMATED_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -67,6 +69,12 @@ def test_rankings_and_quantiles_pass_through_no_single_task(spark, sample_dir, p
     assert not re.search("SinglePartition|percentile", final_plan(plan(spark, sample_dir)))
 
 
+def test_conforming_the_widest_table_stays_within_what_the_jvm_compiles(spark, sample_dir, capsys):
+    for rows in conform(materialize(FarmData(spark, sample_dir).enriched()), SERVING_TABLES["dataset_enrichi"]):
+        rows.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_lineage_is_cut_in_the_configured_shared_folder(spark):
     paths = materialize(spark.range(3)).inputFiles()
     assert paths and all(spark.conf.get("spark.checkpoint.dir") in path for path in paths)
