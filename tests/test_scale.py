@@ -1,6 +1,7 @@
 """Properties of the plans that decide whether they hold on a large cluster with hot keys."""
 
 import re
+import tempfile
 from types import SimpleNamespace
 
 import pytest
@@ -80,6 +81,14 @@ def test_lineage_is_cut_in_the_configured_shared_folder(spark):
     assert paths and all(spark.conf.get("spark.checkpoint.dir") in path for path in paths)
 
 
+def test_a_local_session_without_a_shared_folder_gets_one(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    folders = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert shared_folder(session) == shared_folder(session) == str(next(tmp_path.iterdir()))
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
