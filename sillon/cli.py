@@ -38,14 +38,13 @@ _CONVERTERS = {str: str, int: int, date: date.fromisoformat, datetime: datetime.
 
 def find_plans() -> dict[str, Callable[..., DataFrame]]:
     """Every public function in ``sillon.plans`` that makes a DataFrame from a session and a folder."""
-    found = {}
-    for module in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-            types = list(function.__annotations__.values())
-            if not name.startswith("_") and function.__module__ == module.name:
-                if types[:2] == [SparkSession, str] and types[-1] is DataFrame:
-                    found[name] = function
-    return found
+    modules = pkgutil.walk_packages(plans.__path__, f"{plans.__name__}.")
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
+        if function.__module__ == module.name and _is_plan(function)
+    }
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -103,6 +102,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
             raise SystemExit(f"sillon: {error}") from error
 
 
+def _is_plan(function: Callable) -> bool:
+    types = list(function.__annotations__.values())
+    return not function.__name__.startswith("_") and types[:2] == [SparkSession, str] and types[-1] is DataFrame
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """Offer a parameter as an option if it has a plain type; settings objects keep their defaults."""
     name, default, annotation = parameter.name.replace("_", "-"), parameter.default, parameter.annotation

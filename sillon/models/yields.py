@@ -56,7 +56,7 @@ SCENARIO_WEATHER = {
 # The forest learns whole kilograms. Their sums are exact, so equally good splits are decided alike on every run.
 _KG_PER_TONNE = 1000
 _MAX_ROWS_PER_TASK = 200_000
-_HEAP_BYTES_PER_FIT = 2**31
+_HEAP_BYTES_PER_FIT = 2**30
 
 
 @dataclass(frozen=True)
@@ -173,16 +173,16 @@ def compare_sides(split: DataFrame) -> DataFrame:
     return split.agg(F.array(side("train"), side("test")).alias("sides")).select(F.inline("sides"))
 
 
-def fit_forest(features: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS) -> Forest:
-    """Fit the forest on all given rows. The result does not depend on their order or partitioning."""
+def fit_forest(features: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS, fits: int = 1) -> Forest:
+    """Fit the forest on all given rows, whatever their order and partitioning; ``fits`` such fits share the cluster."""
     count = features.count()
     if not count:
         log.warning("no cycle has a yield and all features to train the yield model on")
         return None
     # Bootstrap weights are drawn by position, so the layout is fixed here; that also makes a recomputed partition
-    # equal the lost one. Neighbours with the same crop and soil reach the same nodes, which suits the CPU cache.
-    ordered = features.repartition(_task_count(count), "cycle_id").sortWithinPartitions(
-        "culture_enc", "matiere_organique_pct", "cycle_id"
+    # equal the lost one. Neighbours with the same crop and weather reach the same nodes, which suits the CPU cache.
+    ordered = features.repartition(_task_count(count, fits), "cycle_id").sortWithinPartitions(
+        "culture_enc", "meteo_bilan_hydrique", "cycle_id"
     )
     learner = RandomForestRegressor(
         numTrees=settings.trees,
@@ -250,7 +250,7 @@ def cross_validate(features: DataFrame, settings: ForestSettings = DEFAULT_SETTI
     fold = F.floor(random_draw(settings.seed, "cycle_id", F.lit("fold")) * settings.folds) + 1
 
     def evaluate(number: int) -> tuple:
-        forest = fit_forest(features.where(fold != number), settings)
+        forest = fit_forest(features.where(fold != number), settings, fits=settings.folds)
         scores = accuracy(residuals(forest, features.where(fold == number))).first()
         return number, scores.nb_test, scores.r2, scores.mae
 
@@ -273,13 +273,13 @@ def cross_validate(features: DataFrame, settings: ForestSettings = DEFAULT_SETTI
     return summary.select("*", F.inline("folds")).select("pli", "nb_total", "nb_cycles", "r2", "mae", *overall)
 
 
-def _task_count(rows: int) -> int:
+def _task_count(rows: int, fits: int) -> int:
     """Set by the rows and not by the cluster, so that the forest is the same on any cluster.
 
     Each task ships statistics for every open node, which costs as much as a few thousand rows. The square root
     keeps that fixed cost in proportion until tasks reach their maximum size.
     """
-    return max(2, round(math.sqrt(rows / 1000)), math.ceil(rows / _MAX_ROWS_PER_TASK))
+    return max(2, round(math.sqrt(rows / fits / 1000)), math.ceil(rows / _MAX_ROWS_PER_TASK))
 
 
 def _with_vector(features: DataFrame) -> DataFrame:
