@@ -69,6 +69,8 @@ class ForestSettings:
     test_share: float = 0.25
     folds: int = 5
     seed: int = SEED
+    # Per task. More means fewer passes over the rows, for the same forest; this much fits Spark's default heap.
+    split_memory_mb: int = 32
 
 
 DEFAULT_SETTINGS = ForestSettings()
@@ -191,7 +193,7 @@ def fit_forest(features: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS,
         featureSubsetStrategy="all",
         seed=settings.seed,
         cacheNodeIds=True,
-        maxMemoryInMB=32,
+        maxMemoryInMB=settings.split_memory_mb,
     )
     kilograms = F.rint(F.col(LABEL) * _KG_PER_TONNE).alias("label")
     with cached(_with_vector(ordered).select("features", kilograms)) as examples:
