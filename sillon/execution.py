@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
-from typing import Any
+from typing import Any, Self
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -51,12 +51,63 @@ def materialize(frame: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and readers get column pruning and true sizes.
     The table is dropped when the application ends.
     """
-    spark = frame.sparkSession
-    path = new_folder(spark, "scratch")
-    frame.write.parquet(path)
-    file_system, location = files.locate(spark, path)
+    return Scratch(frame.sparkSession).keep(frame)
+
+
+class Scratch:
+    """Scratch tables, as :func:`materialize` writes them, that are dropped at the end of a ``with`` block."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._tables: list[tuple[DataFrame, str]] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*(table for table, _ in self._tables))
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """Compute ``frame`` into a new table and return a scan of it."""
+        path = scratch_folder(self._spark)
+        frame.write.parquet(path)
+        table = self._spark.read.schema(frame.schema).parquet(path)
+        self._tables.append((table, path))
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Drop tables early. Frames that :meth:`keep` did not return are ignored."""
+        done = {path for table, path in self._tables if any(table is other for other in tables)}
+        self._tables = [(table, path) for table, path in self._tables if path not in done]
+        for path in done:
+            file_system, location = files.locate(self._spark, path)
+            file_system.delete(location.getParent(), True)
+            file_system.cancelDeleteOnExit(location.getParent())
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path below the shared folder. What is written there is dropped when the application ends."""
+    parent = new_folder(spark, "scratch")
+    file_system, location = files.locate(spark, parent)
+    file_system.mkdirs(location)
     file_system.deleteOnExit(location)
-    return spark.read.schema(frame.schema).parquet(path)
+    return f"{parent}/table"
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @contextmanager

@@ -7,13 +7,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from sillon.execution import materialize, shared_folder
+from sillon.execution import configured, materialize, shared_folder
 from sillon.operators.conform import conform
 from sillon.operators.keyed import attach
 from sillon.plans.inputs import FarmData
 from sillon.plans.reports import alerts, lookups, performance, statistics
 from sillon.sources.warehouse import SERVING_TABLES
-from tests.helpers import configured, final_plan
+from tests.helpers import final_plan
 
 NO_ESTIMATED_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_PARTITIONS = {

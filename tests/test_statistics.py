@@ -4,12 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sillon.execution import small_frame
+from sillon.execution import configured, small_frame
 from sillon.operators import alerts, ordering, profiling
 from sillon.plans.reports.alerts import alerted_plots_approx
 from sillon.plans.reports.statistics import describe_numeric_approx, weather_medians_approx
 from tests.comparison import STATEMENTS, assert_same_table, run_sql
-from tests.helpers import by_key, configured, rows_of
+from tests.helpers import by_key, rows_of
 
 
 @pytest.fixture
