@@ -8,7 +8,7 @@ import pkgutil
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from types import NoneType, UnionType
+from types import UnionType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -33,7 +33,7 @@ STREAMS = {
     "scenario_scoring": (start_scenario_scoring, schemas.SCENARIOS),
 }
 
-_CONVERTERS = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
+_CONVERTERS = {str: str, int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def find_plans() -> dict[str, Callable[..., DataFrame]]:
@@ -110,7 +110,7 @@ def _is_plan(function: Callable) -> bool:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """Offer a parameter as an option if it has a plain type; settings objects keep their defaults."""
     name, default, annotation = parameter.name.replace("_", "-"), parameter.default, parameter.annotation
-    kind, *alternatives = typing.get_args(annotation) if isinstance(annotation, UnionType) else [annotation]
+    kind = typing.get_args(annotation)[0] if isinstance(annotation, UnionType) else annotation
     required = default is inspect.Parameter.empty
     shown = None if required or default is None else "default: %(default)s"
     if kind is bool:
@@ -119,9 +119,6 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(f"--{name}", nargs="+", type=typing.get_args(kind)[0], default=default, help=shown)
     elif kind in _CONVERTERS:
         command.add_argument(f"--{name}", type=_CONVERTERS[kind], default=default, required=required, help=shown)
-    if NoneType in alternatives and default is not None:
-        lift = {"dest": parameter.name, "action": "store_const", "const": None}
-        command.add_argument(f"--any-{name}", help=f"lift the {name} filter", **lift)
 
 
 def _start_stream(spark: SparkSession, options: argparse.Namespace) -> StreamingQuery:

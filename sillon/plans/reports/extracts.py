@@ -11,7 +11,7 @@ from sillon.operators.profiling import box_statistics
 from sillon.operators.weather import site_climate
 from sillon.plans.enrichment.job import rebuild_enriched
 from sillon.plans.inputs import FarmData
-from sillon.plans.reports.performance import MAIN_CROPS
+from sillon.plans.reports.standing import MAIN_CROPS
 from sillon.sources.enriched import EnrichedStore
 from sillon.sources.stored import store
 

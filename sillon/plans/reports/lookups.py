@@ -1,7 +1,4 @@
-"""Look-ups of plots, cycles, weather, alerts and prices.
-
-The default filters are those of the standing reports; ``None`` lifts a filter.
-"""
+"""Look-ups of plots, cycles, weather, alerts and prices. A filter that is left out keeps all rows."""
 
 from datetime import date
 
@@ -15,16 +12,16 @@ from sillon.operators.weather import clean_readings
 from sillon.plans.inputs import FarmData
 
 
-def plots_by_crop(spark: SparkSession, data_dir: str, crop: str | None = "Maïs") -> DataFrame:
-    """List the plots of a crop with their soil data."""
+def plots_by_crop(spark: SparkSession, data_dir: str, crop: str | None = None) -> DataFrame:
+    """List all plots, or those of one crop, with their soil data."""
     return lookups.list_plots(FarmData(spark, data_dir).plots(), crop)
 
 
 def cycles_filtered(
     spark: SparkSession,
     data_dir: str,
-    year: int | None = 2024,
-    crop: str | None = "Tomate",
+    year: int | None = None,
+    crop: str | None = None,
     plot: str | None = None,
     limit: int = 100,
 ) -> DataFrame:
@@ -43,11 +40,7 @@ def cycles_filtered(
 
 
 def latest_weather(
-    spark: SparkSession,
-    data_dir: str,
-    start: date | None = date(2024, 5, 1),
-    end: date | None = date(2024, 11, 30),
-    limit: int = 90,
+    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None, limit: int = 90
 ) -> DataFrame:
     """List each site's newest clean weather days within a date range."""
     return lookups.newest_days(FarmData(spark, data_dir).clean_weather(), start, end, limit)

@@ -10,8 +10,6 @@ from sillon.operators.lookups import in_crops
 from sillon.operators.weather import site_climate
 from sillon.plans.inputs import FarmData
 
-MAIN_CROPS = ("Maïs", "Tomate", "Manioc", "Haricot", "Sorgho")
-
 
 def plot_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give yield, margin, fertility and alerts per plot, crop and year, also as the view v_performance_parcelle."""
@@ -53,8 +51,8 @@ def season_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.season_results(FarmData(spark, data_dir).cycles_with(economics=True))
 
 
-def fertility_by_plot(spark: SparkSession, data_dir: str, crops: Sequence[str] | None = MAIN_CROPS) -> DataFrame:
-    """Give the soil fertility of the plots that grew any of the chosen crops; ``None`` keeps all crops."""
+def fertility_by_plot(spark: SparkSession, data_dir: str, crops: Sequence[str] | None = None) -> DataFrame:
+    """Give the soil fertility of the plots that grew any of the chosen crops, by default any crop at all."""
     data = FarmData(spark, data_dir)
     soils = data.enriched() if data.stored else scored_plots(data.plots())
     return performance.plot_fertility(in_crops(data.cycles_with(), crops), soils)

@@ -20,7 +20,7 @@ def test_help_lists_every_plan_with_its_purpose():
 
 
 def test_parameters_become_typed_options():
-    options = cli.build_parser().parse_args("latest_weather --data-dir in --start 2024-01-31 --any-end".split())
+    options = cli.build_parser().parse_args("latest_weather --data-dir in --start 2024-01-31".split())
     assert (options.start, options.end, options.limit) == (date(2024, 1, 31), None, 90)
 
 
@@ -28,7 +28,7 @@ def test_a_report_is_printed_or_saved_but_replaces_nothing(spark, odd_dir, tmp_p
     run(spark, "fertility_by_plot", "--data-dir", odd_dir, "--crops", "Maïs", "Tomate")
     assert "indice_fertilite_sol" in capsys.readouterr().out
 
-    save = ("plots_by_crop", "--data-dir", odd_dir, "--any-crop", "--save", f"{tmp_path}/parcelles.csv")
+    save = ("plots_by_crop", "--data-dir", odd_dir, "--save", f"{tmp_path}/parcelles.csv")
     run(spark, *save)
     assert RawInputs(spark, str(tmp_path)).plots().count() == 40
     with pytest.raises(AnalysisException, match="already exists"):

@@ -56,7 +56,7 @@ def test_alert_reports_read_only_the_weather_they_need(spark, sample_dir):
 
 
 def test_filters_reach_the_scan(spark, sample_dir):
-    assert "EqualTo(culture,Maïs)" in final_plan(lookups.plots_by_crop(spark, sample_dir))
+    assert "EqualTo(culture,Maïs)" in final_plan(lookups.plots_by_crop(spark, sample_dir, "Maïs"))
 
 
 def test_latest_prices_are_cut_down_before_the_shuffle(spark, sample_dir):
