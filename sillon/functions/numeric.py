@@ -16,7 +16,9 @@ from sillon.functions.reuse import built_once
 MEASURE_PLACES = 9
 
 # Wider than the error of a short formula, narrower than the gap between numbers of 13 significant digits.
-_AWAY_FROM_ZERO = 1 + 2**-45
+_RELATIVE_NUDGE = 2**-45
+# In units of the last place kept, so that the nudge cannot carry a large number to the next one.
+_LARGEST_NUDGE = 2**-7
 
 
 def as_column(value: Column | str) -> Column:
@@ -57,7 +59,9 @@ def round_half_up(value: Column | str, places: int) -> Column:
     ``0.35 * 3`` is a little less than 1.05 in binary; it still becomes 1.1. The final addition clears -0.0.
     """
     scale = 10.0**places
-    return F.rint(as_column(value) * (scale * _AWAY_FROM_ZERO)) / scale + 0.0
+    scaled = as_column(value) * scale
+    nudge = F.greatest(F.least(scaled * _RELATIVE_NUDGE, F.lit(_LARGEST_NUDGE)), F.lit(-_LARGEST_NUDGE))
+    return F.rint(scaled + nudge) / scale + 0.0
 
 
 def to_units(value: Column | str, places: int = MEASURE_PLACES) -> Column:

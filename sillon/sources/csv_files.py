@@ -22,12 +22,12 @@ def write_csv(frame: DataFrame, path: str, mode: str = "overwrite") -> None:
     writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path, mode=mode)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, free_text: bool = True) -> DataFrame:
     """Read CSV whose columns are those of ``schema``, or as text without one. A malformed value fails the job.
 
-    Values may hold line breaks, so each file is read by one task: large inputs should come as many files.
+    Free text may hold line breaks, so each such file is read by one task. Other files are split, however large.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=_NULL_MARKER)
+    reader = spark.read.options(**_DIALECT, multiLine=free_text, nullValue=_NULL_MARKER)
     return reader.csv(path, schema=schema, mode="FAILFAST", enforceSchema=False)
 
 

@@ -83,7 +83,10 @@ def _read_csv_by_header(spark: SparkSession, path: str, schema: StructType) -> D
     types = {field.name: field.dataType for field in schema}
     layout = schemas.schema_of(**{title: types.get(name, schemas.STRING) for title, name in zip(header, names)})
     columns = [F.col(field.name) if field.name in names else _stand_in(field, path) for field in schema]
-    return read_csv(spark, path, layout).toDF(*names).select(*columns)
+    # Weather files may carry the features of their days, which are not read but are known to be numbers and labels.
+    texts = {name for name, field in zip(names, layout) if field.dataType == schemas.STRING}
+    free_text = not texts.issubset(schemas.DAY_FEATURES.names)
+    return read_csv(spark, path, layout, free_text).toDF(*names).select(*columns)
 
 
 def _stand_in(field: StructField, path: str) -> Column:

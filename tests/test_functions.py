@@ -30,6 +30,12 @@ def test_halves_go_away_from_zero_despite_binary_error(spark):
     assert math.copysign(1, rounded[5]) == 1
 
 
+def test_large_values_are_not_pushed_to_the_next_number(spark):
+    values = (2e13, 1000000000000.48, 1000000000000.5, -1000000000000.5, 1e300)
+    assert evaluate(spark, numeric.round_half_up("x", 0), "x double", *values) == [2e13, 1e12, 1e12 + 1, -1e12 - 1, 1e300]
+    assert evaluate(spark, numeric.round_half_up("x", 4), "x double", 5e9) == [5e9]
+
+
 @settings(max_examples=10, deadline=None, database=None)
 @given(st.lists(st.tuples(st.integers(-(10**5), 10**5), st.integers(0, 10**4)), min_size=50, max_size=200))
 def test_products_round_as_exact_decimals(spark, pairs):

@@ -7,7 +7,7 @@ import pytest
 
 from sillon import schemas
 from sillon.errors import MissingDataError
-from sillon.execution import small_frame
+from sillon.execution import configured, small_frame
 from sillon.plans.ingest.collection import infer_csv_types, raw_collection
 from sillon.plans.ingest.deliveries import cycle_csv_ingest, weather_ingest
 from sillon.plans.inputs import FarmData
@@ -51,6 +51,14 @@ def test_each_body_gets_its_state(spark):
         good[:-1]: "bad_json",
         good + " trailing": "bad_json",
         good + good: "bad_json",
+        f"{good},{good}": "bad_json",
+        good + ',"x":1': "bad_json",
+        good + ',"closed":true} junk': "bad_json",
+        good + '],"x":[1': "bad_json",
+        good + "]} junk": "bad_json",
+        '1,"body":' + good: "bad_json",
+        "1": "bad_json",
+        '""': "bad_json",
         f"[{good}]": "bad_json",
         good.replace('"', "'"): "bad_json",
         response_body(DAYS, math.nan): "bad_json",
@@ -191,3 +199,12 @@ def test_ledger_keeps_order_ignores_drafts_and_replaces_nothing(spark, tmp_path)
     assert ledger.last() == {"step": 10, "note": "é"}
     with pytest.raises(FileExistsError):
         files.create_text(spark, f"{tmp_path}/000000000.json", "{}")
+
+
+def test_one_large_weather_file_is_read_by_several_tasks(spark, odd_dir, tmp_path):
+    readings = FarmData(spark, odd_dir).readings()
+    write_csv(readings.coalesce(1), f"{tmp_path}/meteo.csv")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
+        split = FarmData(spark, str(tmp_path)).readings()
+        assert split.selectExpr("spark_partition_id()").distinct().count() > 2
+        assert rows_of(split, "releve_id", "jour", "recu_le") == rows_of(readings, "releve_id", "jour", "recu_le")
