@@ -6,7 +6,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import reduce
+from contextvars import ContextVar, copy_context
+from functools import reduce, wraps
 from typing import Any, Self
 
 import pyarrow as pa
@@ -22,6 +23,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SMALL_INPUT_BYTES_PER_CORE = 2**21
 _shared_folder_lock = threading.Lock()
+_job_scratch: ContextVar["Scratch | None"] = ContextVar("job_scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,9 +51,24 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a shared scratch table and return a scan of that table.
 
     This cuts the lineage in a way that survives lost executors, and readers get column pruning and true sizes.
-    The table is dropped when the application ends.
+    The table is dropped when the enclosing :func:`releases_scratch` job ends, or else with the application.
     """
-    return Scratch(frame.sparkSession).keep(frame)
+    return (_job_scratch.get() or Scratch(frame.sparkSession)).keep(frame)
+
+
+def releases_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Drop what a job materializes as soon as it ends. Its result must be stored elsewhere, or be a small frame."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments: Any, **named: Any) -> DataFrame:
+        with Scratch(spark) as scratch:
+            token = _job_scratch.set(scratch)
+            try:
+                return job(spark, *arguments, **named)
+            finally:
+                _job_scratch.reset(token)
+
+    return run
 
 
 class Scratch:
@@ -130,7 +147,7 @@ def spread(scan: DataFrame) -> DataFrame:
 def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_once: int | None = None) -> list[Any]:
     """Submit independent Spark actions together, so that one's tail does not idle the cluster; return their results."""
     with ThreadPoolExecutor(max_workers=at_once or max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 

@@ -69,8 +69,8 @@ class ForestSettings:
     test_share: float = 0.25
     folds: int = 5
     seed: int = SEED
-    # Per task. More means fewer passes over the rows, for the same forest; this much fits Spark's default heap.
-    split_memory_mb: int = 32
+    # Per task. More means fewer passes over the rows, for the same forest. By default it follows from the heap.
+    split_memory_mb: int | None = None
 
 
 DEFAULT_SETTINGS = ForestSettings()
@@ -193,7 +193,7 @@ def fit_forest(features: DataFrame, settings: ForestSettings = DEFAULT_SETTINGS,
         featureSubsetStrategy="all",
         seed=settings.seed,
         cacheNodeIds=True,
-        maxMemoryInMB=settings.split_memory_mb,
+        maxMemoryInMB=settings.split_memory_mb or _split_memory_mb(features.sparkSession),
     )
     kilograms = F.rint(F.col(LABEL) * _KG_PER_TONNE).alias("label")
     with cached(_with_vector(ordered).select("features", kilograms)) as examples:
@@ -275,6 +275,16 @@ def cross_validate(features: DataFrame, settings: ForestSettings = DEFAULT_SETTI
     return summary.select("*", F.inline("folds")).select("pli", "nb_total", "nb_cycles", "r2", "mae", *overall)
 
 
+def _split_memory_mb(spark: SparkSession) -> int:
+    """An eighth of a task's share of its executor's heap, from 32 MB up to MLlib's default of 256 MB."""
+    context = spark.sparkContext
+    if context._jsc.sc().isLocal():
+        heap_mb, cores = spark._jvm.java.lang.Runtime.getRuntime().maxMemory() >> 20, context.defaultParallelism
+    else:
+        heap_mb, cores = context._jsc.sc().executorMemory(), int(spark.conf.get("spark.executor.cores", "4"))
+    return min(max(heap_mb // cores // 8, 32), 256)
+
+
 def _task_count(rows: int, fits: int) -> int:
     """Set by the rows and not by the cluster, so that the forest is the same on any cluster.
 

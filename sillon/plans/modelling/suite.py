@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sillon.execution import concurrently, materialize, new_folder, row_counts, small_frame, stack
+from sillon.execution import concurrently, materialize, new_folder, releases_scratch, row_counts, small_frame, stack
 from sillon.models import anomalies, prices, yields
 from sillon.models.segments import Segmentation, compare_segment_counts, summarise_segments
 from sillon.models.yields import DEFAULT_SETTINGS, ForestSettings
@@ -68,6 +68,7 @@ def headline_figures(results: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+@releases_scratch
 def model_suite(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ForestSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -77,6 +78,7 @@ def model_suite(
     return train_models(materialize(data.enriched()), data.quotes(), model_dir, settings)
 
 
+@releases_scratch
 def analysis_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ForestSettings = DEFAULT_SETTINGS
 ) -> DataFrame:

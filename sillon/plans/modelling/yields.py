@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sillon.execution import concurrently, materialize, new_folder, spread
+from sillon.execution import concurrently, materialize, new_folder, releases_scratch, spread
 from sillon.functions.dates import time_literal
 from sillon.models import yields
 from sillon.models.yields import DEFAULT_SETTINGS, ForestSettings, YieldModel
@@ -89,6 +89,7 @@ def train_test_summary(spark: SparkSession, data_dir: str, settings: ForestSetti
     return yields.compare_sides(yields.with_split(yield_features(spark, data_dir), settings))
 
 
+@releases_scratch
 def yield_model_training(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ForestSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -103,6 +104,7 @@ def yield_model_metrics(spark: SparkSession, data_dir: str, settings: ForestSett
     return yields.reported_accuracy(training.predictions(training.fit()))
 
 
+@releases_scratch
 def yield_cross_validation(
     spark: SparkSession, data_dir: str, settings: ForestSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -110,6 +112,7 @@ def yield_cross_validation(
     return yields.cross_validate(materialize(yield_features(spark, data_dir)), settings)
 
 
+@releases_scratch
 def yield_feature_importance(
     spark: SparkSession, data_dir: str, settings: ForestSettings = DEFAULT_SETTINGS
 ) -> DataFrame:

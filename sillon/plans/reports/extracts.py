@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sillon.execution import concurrently, new_folder, row_counts, small_frame
+from sillon.execution import concurrently, new_folder, releases_scratch, row_counts, small_frame
 from sillon.operators import alerts, performance
 from sillon.operators.lookups import in_crops
 from sillon.operators.profiling import box_statistics
@@ -50,6 +50,7 @@ def publish_extracts(enriched: EnrichedStore, output_dir: str) -> DataFrame:
     return small_frame(enriched.spark, rows, "extrait string, page string, nb_lignes bigint")
 
 
+@releases_scratch
 def dashboard_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Enrich the raw data once and publish the tables behind the dashboard pages from it."""
     output_dir = output_dir or new_folder(spark, "dashboard")

@@ -7,11 +7,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from sillon.execution import configured, materialize, shared_folder
+from sillon.execution import concurrently, configured, materialize, releases_scratch, shared_folder
 from sillon.operators.conform import conform
 from sillon.operators.keyed import attach
 from sillon.plans.inputs import FarmData
 from sillon.plans.reports import alerts, lookups, performance, statistics
+from sillon.sources import files
 from sillon.sources.warehouse import SERVING_TABLES
 from tests.helpers import final_plan
 
@@ -93,3 +94,15 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_job_drops_its_scratch_tables_also_those_of_its_threads(spark):
+    @releases_scratch
+    def job(spark):
+        tables = [materialize(spark.range(3)), *concurrently(spark, lambda: materialize(spark.range(3)))]
+        return [path for table in tables for path in table.inputFiles()]
+
+    other = materialize(spark.range(3))
+    paths = job(spark)
+    assert paths and not any(files.exists(spark, path) for path in paths)
+    assert other.count() == 3
