@@ -42,6 +42,13 @@ def days_in_periods(periods: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
+def covering(cycles: DataFrame, days: DataFrame) -> DataFrame:
+    """The cycles that have any of these days of their site between sowing and harvest."""
+    dated = days.where(F.isnotnull("jour")).select("site_id", "jour").distinct()
+    periods = days_in_periods(distinct_periods(cycles), dated).select(*PERIOD).distinct()
+    return attach(cycles, periods, PERIOD, "left_semi")
+
+
 def with_period_aggregates(cycles: DataFrame, days: DataFrame, **aggregates: Column) -> DataFrame:
     """Add aggregates over each cycle's days, computed once per period. They are null for a cycle without days."""
     summaries = (

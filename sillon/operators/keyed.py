@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CHANGE = "changement"
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def attach(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -22,6 +23,23 @@ def attach(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str =
     return facts.join(lookup, packed == F.col("_key"), how).drop("_key")
 
 
+def only_keys(facts: DataFrame, keys: DataFrame) -> DataFrame:
+    """The facts that match a row of ``keys``, a stored or cached table of a few numeric or date columns.
+
+    Up to ``MAX_BROADCAST_KEYS`` keys are broadcast, so that the other facts are dropped where they are read.
+    """
+    if keys.count() <= MAX_BROADCAST_KEYS:
+        return facts.join(F.broadcast(keys), keys.columns, "left_semi")
+    return attach(facts, keys, keys.columns, "left_semi")
+
+
+def differing(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is not stored, or is stored with other values in their columns. Two nulls are equal."""
+    row = F.struct(*rows.columns)
+    paired = rows.join(stored.select(*keys, row.alias("_stored")), list(keys), "left")
+    return paired.where(~row.eqNullSafe(F.col("_stored"))).select(*rows.columns)
+
+
 def all_present(names: Sequence[str]) -> Column:
     """Whether none of the columns is null, in a form that reaches the file scan."""
     condition = F.isnotnull(names[0])

@@ -1,14 +1,17 @@
 """Raising and withdrawing alerts for known cycles as daily weather arrives."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sillon.execution import cached, concurrently
+from sillon.execution import cached
 from sillon.functions.dates import plausible_year, year_month
 from sillon.operators.alerts import alert_checks
 from sillon.operators.enrichment import with_alert_flags
-from sillon.operators.keyed import attach
+from sillon.operators.intervals import covering
 from sillon.rules import DEFAULT_RULES, Rules
 from sillon.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, schema_of
 from sillon.sources.partitioned import PartitionedTable
@@ -41,34 +44,32 @@ def active_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def start_cycle_alerts(
     readings: DataFrame, cycles: DataFrame, folder: str, every: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
-    """Raise, revise and withdraw stored alerts. A batch rechecks the cycles that overlap its days at their site."""
+    """Raise, revise and withdraw stored alerts. A batch rechecks only the cycles that hold one of its days."""
 
     def apply(batch: DataFrame, _number: int) -> None:
         spark = batch.sparkSession
         history = ReadingHistory(spark, f"{folder}/releves_par_mois", year_month("jour"), rules=rules)
-        table = alerts_table(spark, folder)
-        with cached(_overlapping(cycles, batch)) as affected:
-            months, _ = concurrently(spark, lambda: _months_spanned(affected), lambda: history.append(batch))
-            checks = alert_checks(with_alert_flags(affected, history.days(months), rules), rules)
-            table.merge(_worth_storing(checks.select(*table.schema.names), table))
+        history.append(batch)
+        months, table = set(history.table.folders()), alerts_table(spark, folder)
+        with cached(covering(cycles, batch)) as affected, cached(_site_months(affected, months)) as wanted:
+            spanned = {month for (month,) in wanted.select(year_month("month")).distinct().collect()}
+            days = history.days(spanned, wanted, month=F.trunc("jour", "month"))
+            checks = alert_checks(with_alert_flags(affected, days, rules), rules).select(*table.schema.names)
+            table.merge(_worth_storing(checks, table.read_if_any(table.partitions_of(affected)), table.keys))
 
     return resumable(readings, f"{folder}/checkpoints/cycle_alerts", every).foreachBatch(apply).start()
 
 
-def _overlapping(cycles: DataFrame, readings: DataFrame) -> DataFrame:
-    spans = readings.groupBy("site_id").agg(F.min("jour").alias("first"), F.max("jour").alias("last"))
-    overlap = (F.col("date_semis") <= F.col("last")) & (F.col("date_recolte") >= F.col("first"))
-    return attach(cycles, spans, ["site_id"], "inner").where(overlap).drop("first", "last")
-
-
-def _months_spanned(cycles: DataFrame) -> range:
-    first, last = cycles.agg(year_month(F.min("date_semis")), year_month(F.max("date_recolte"))).first()
-    return range(0) if first is None else range(first, last + 1)
+def _site_months(cycles: DataFrame, months: set[int]) -> DataFrame:
+    """The sites and months that the cycles span, cut to the history: a mistyped harvest year adds nothing."""
+    first, last = (date(*divmod(bound(months, default=200001), 100), 1) for bound in (min, max))
+    start = F.greatest(F.trunc("date_semis", "month"), F.lit(first))
+    spanned = F.sequence(start, F.least("date_recolte", F.lit(last)), F.expr("INTERVAL 1 MONTH"))
+    return cycles.select("site_id", F.explode(spanned).alias("month")).distinct()
 
 
-def _worth_storing(checks: DataFrame, table: PartitionedTable) -> DataFrame:
-    """The checks that raise an alert or concern a stored one."""
-    if not table.exists():
-        return checks.where("active")
-    stored = table.read().select(*table.keys, F.lit(True).alias("stored"))
-    return checks.join(stored, list(table.keys), "left").where(F.col("active") | F.col("stored")).drop("stored")
+def _worth_storing(checks: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The checks that raise a new alert, or revise or withdraw an active one."""
+    before = stored.where("active").select(*keys, F.col("valeur").alias("before"))
+    now = F.when(F.col("active"), F.col("valeur"))
+    return checks.join(before, list(keys), "left").where(~now.eqNullSafe(F.col("before"))).drop("before")

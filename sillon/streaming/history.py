@@ -5,21 +5,25 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from sillon.operators.keyed import only_keys
 from sillon.operators.weather import DAY_KEY, capped_days, first_readings
 from sillon.rules import DEFAULT_RULES, Rules
 from sillon.schemas import BIGINT, DATE, INT, doubles, schema_of
-from sillon.sources.partitioned import partition_folders, partition_writer, read_folders
+from sillon.sources import files
+from sillon.sources.partitioned import PartitionedTable
+
+# A partition is compacted once more batches than this have written to it.
+MAX_APPENDS = 32
 
 
 @dataclass(frozen=True, eq=False)
 class ReadingHistory:
     """The stress flag, water balance and chosen capped ``measures`` of every site and day so far.
 
-    This is by far the largest table of a stream and late rows fall all over it, so it is only ever appended to: a
-    batch writes no more than it brings. The lowest-numbered reading of a day is chosen when reading, which also
-    makes a batch that is applied twice, or in part and then again, harmless.
+    This is by far the largest table of a stream and late rows fall all over it, so a batch only appends what it
+    brings. The lowest-numbered reading of a day is chosen when reading and when compacting, which also makes a batch
+    that is applied twice, or in part and then again, harmless.
     """
 
     spark: SparkSession
@@ -28,19 +32,36 @@ class ReadingHistory:
     measures: Sequence[str] = ()
     rules: Rules = DEFAULT_RULES
 
-    def append(self, readings: DataFrame) -> None:
-        """Add a batch, reduced to one reading per site and day."""
-        days = capped_days(first_readings(readings), self.rules).select(*self._schema.names)
-        partition_writer(days, self.partition).parquet(self.path, mode="append")
-
-    def days(self, partitions: Container[int]) -> DataFrame:
-        """One row per site and day in these partitions."""
-        folders = [path for number, path in partition_folders(self.spark, self.path).items() if number in partitions]
-        values = ("stress_thermique", "bilan_hydrique", *self.measures)
-        candidates = read_folders(self.spark, folders, self._schema)
-        return candidates.groupBy(*DAY_KEY).agg(*(F.min_by(name, "releve_id").alias(name) for name in values))
-
     @property
-    def _schema(self) -> StructType:
+    def table(self) -> PartitionedTable:
+        """The readings, in files that are sorted by site."""
         values = doubles("bilan_hydrique", *self.measures)
-        return schema_of(site_id=BIGINT, jour=DATE, releve_id=BIGINT, stress_thermique=INT, **values)
+        schema = schema_of(site_id=BIGINT, jour=DATE, releve_id=BIGINT, stress_thermique=INT, **values)
+        return PartitionedTable(self.spark, self.path, schema, DAY_KEY, self.partition)
+
+    def append(self, readings: DataFrame) -> set[int]:
+        """Add a batch, reduced to one reading per site and day, and return the partitions that it falls in."""
+        table = self.table
+        touched = table.partitions_of(readings.where(F.isnotnull("jour")))
+        table.append(capped_days(first_readings(readings), self.rules), touched)
+        folders = table.folders()
+        if cluttered := {number for number in touched if self._appends(folders[number]) > MAX_APPENDS}:
+            table.rewrite(_lowest_numbered(table.read(cluttered)), cluttered)
+        return touched
+
+    def days(self, partitions: Container[int], wanted: DataFrame, **periods: Column) -> DataFrame:
+        """One row per site and day, for the ``wanted`` pairs of a site and one of the named ``periods`` of a day.
+
+        The readings of other sites and periods are dropped before the shuffle.
+        """
+        candidates = only_keys(self.table.read(partitions).withColumns(periods), wanted)
+        return _lowest_numbered(candidates.drop(*periods))
+
+    def _appends(self, folder: str) -> int:
+        """Spark names its files ``part-<task>-<id of the write>``."""
+        return len({name.split("-")[2] for name in files.list_names(self.spark, folder) if name.startswith("part-")})
+
+
+def _lowest_numbered(readings: DataFrame) -> DataFrame:
+    values = [name for name in readings.columns if name not in DAY_KEY]
+    return readings.groupBy(*DAY_KEY).agg(*(F.min_by(name, "releve_id").alias(name) for name in values))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sillon.execution import concurrently
+from sillon.execution import cached
 from sillon.functions.dates import week_start, year_month
 from sillon.operators.weather import DAY_KEY, resample_to_weeks
 from sillon.plans.refresh.merges import merge_downloads
@@ -19,7 +19,7 @@ from sillon.schemas import (
     doubles,
     schema_of,
 )
-from sillon.sources.partitioned import PartitionedTable, partitions_of
+from sillon.sources.partitioned import PartitionedTable
 from sillon.streaming.arrivals import resumable
 from sillon.streaming.history import ReadingHistory
 
@@ -49,15 +49,15 @@ def start_weather_ingest(responses: DataFrame, folder: str, every: str | None =
 
 
 def start_weekly_weather(readings: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Keep the stored weeks current as repeated and late daily readings arrive."""
+    """Keep the stored weeks current as repeated and late daily readings arrive. A batch revises only its weeks."""
     # Days are filed under the month of their Monday, so a partition holds whole weeks.
     month = year_month(week_start("jour"))
 
     def apply(batch: DataFrame, _number: int) -> None:
         spark = batch.sparkSession
         history = ReadingHistory(spark, f"{folder}/releves_par_semaine", month, _WEEKLY_MEASURES)
-        touched, _ = concurrently(spark, lambda: partitions_of(batch, month), lambda: history.append(batch))
-        weeks = resample_to_weeks(history.days(touched), F.count("*").cast("int").alias("nb_jours"))
-        weeks_table(spark, folder).rebuild_partitions(weeks)
+        with cached(batch.select("site_id", week_start("jour").alias("week")).distinct()) as touched:
+            days = history.days(history.append(batch), touched, week=week_start("jour"))
+            weeks_table(spark, folder).merge(resample_to_weeks(days, F.count("*").cast("int").alias("nb_jours")))
 
     return resumable(readings, f"{folder}/checkpoints/weekly_weather", every).foreachBatch(apply).start()

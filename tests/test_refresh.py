@@ -1,8 +1,9 @@
 """Merges, the incremental refresh and the daily run, also when they are stopped or repeated."""
 
 import shutil
-from contextlib import nullcontext
-from datetime import datetime, timedelta
+from contextlib import nullcontext, suppress
+from datetime import date, datetime, timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -21,7 +22,7 @@ from sillon.sources.partitioned import PartitionedTable
 from sillon.sources.raw import RawInputs
 from sillon.sources.warehouse import FolderWarehouse
 from tests.comparison import STATEMENTS, assert_same_table, run_sql
-from tests.farms import odd_network, write_tables
+from tests.farms import odd_network, response_body, write_tables
 from tests.helpers import SMALL_FOREST, rows_of
 
 RUN_AT = datetime(2025, 2, 1, 6)
@@ -56,8 +57,8 @@ def table(spark, tmp_path):
     return table
 
 
-def test_only_newer_changes_win_and_other_partitions_are_not_rewritten(spark, table, tmp_path):
-    untouched = sorted((tmp_path / "data" / "tranche=1").iterdir())
+def test_only_newer_changes_win_and_other_partitions_are_not_rewritten(spark, table):
+    untouched = table.read({1}).inputFiles()
     changes = versions(spark, (1, None, 6), (2, "older", 4), (21, "new", 1))
     for batch in (changes, changes, versions(spark, (21, "newer", 2)), versions(spark)):
         table.merge(batch, F.col("version"))
@@ -67,26 +68,23 @@ def test_only_newer_changes_win_and_other_partitions_are_not_rewritten(spark, ta
         (11, "c", "unchanged"),
         (21, "newer", "inserted"),
     ]
-    assert sorted((tmp_path / "data" / "tranche=1").iterdir()) == untouched
+    assert table.read({1}).inputFiles() == untouched
 
 
 def test_a_merge_stopped_before_its_commit_changes_nothing(spark, table, monkeypatch):
-    before = rows_of(table.read())
-    kill_before_recording(monkeypatch, when=lambda entry: entry["state"] == "pending")
-    with pytest.raises(Killed):
-        table.merge(versions(spark, (1, "new", 6)))
-    assert rows_of(table.read()) == before
-
-
-def test_a_partition_lost_while_committing_is_recovered(spark, table, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Killed):
         kill_before_recording(patch, when=lambda entry: entry["state"] == "ready")
-        table.merge(versions(spark, (1, "new", 6)))
-    shutil.rmtree(tmp_path / "data" / "tranche=0")
-    assert rows_of(table.read(), "key", "value") == [(1, "new"), (2, "b"), (11, "c")]
-    table.merge(versions(spark, (12, "d", 1)))
-    plain_parquet = spark.read.parquet(f"{tmp_path}/data")
-    assert rows_of(plain_parquet, "key", "value") == [(1, "new"), (2, "b"), (11, "c"), (12, "d")]
+        table.merge(versions(spark, (1, "lost", 6), (21, "lost", 6)))
+    assert rows_of(table.read(), "key", "value") == [(1, "a"), (2, "b"), (11, "c")]
+    table.merge(versions(spark, (2, "new", 6), (22, "d", 1)))
+    assert rows_of(table.read(), "key", "value") == [(1, "a"), (2, "new"), (11, "c"), (22, "d")]
+
+
+def test_a_merge_writes_its_partition_once_and_leaves_the_version_that_readers_have(spark, table, tmp_path):
+    reader, before = table.read(), set(tmp_path.rglob("*.parquet"))
+    table.merge(versions(spark, (1, "new", 6)))
+    assert len(set(tmp_path.rglob("*.parquet")) - before) == 1
+    assert rows_of(reader, "key", "value") == [(1, "a"), (2, "b"), (11, "c")]
 
 
 def test_a_stopped_first_load_is_no_table(spark, table, monkeypatch):
@@ -199,3 +197,39 @@ def test_a_stage_is_retried_twice_and_blocks_later_ones(spark, tmp_path, monkeyp
         run.start()
     assert [row[1:] for row in rows_of(run.progress(), "rang", "nb_demarrages", "etat")] == states
     assert waits == [300, 300]
+
+
+def test_the_next_day_keeps_earlier_downloads_and_adds_its_own_news(spark, odd_dir, tmp_path):
+    def collect(data_dir, day):
+        run = daily.DailyRun(spark, data_dir, f"{tmp_path}/out", RUN_AT + timedelta(days=day))
+        return run.stages["collect"]()["meteo_brute"]
+
+    columns = ("site_id", "jour", "temp_max", "reponse_id")
+    first = rows_of(collect(odd_dir, 0), *columns)
+    site, downloaded_day, _, _ = next(row for row in first if row[-1] is not None)
+    new_day, answer = date(2025, 2, 1), {"reponse_id": 999, "site_id": 9, "statut_http": 200, "recu_le": RUN_AT}
+    tables = {
+        "meteo": [{"releve_id": 0, "site_id": site, "jour": day, "temp_max": 1} for day in (downloaded_day, new_day)],
+        "meteo_reponses": [answer | {"corps": response_body([new_day.isoformat()])}],
+    }
+    second = collect(write_tables(tmp_path / "next", tables), 1)
+    assert set(rows_of(second, *columns)) == {*first, (site, new_day, 1, None), (9, new_day, 20, 999)}
+    assert sorted(collect(f"{tmp_path}/next", 2).inputFiles()) == sorted(second.inputFiles())
+
+
+def test_a_finished_run_is_done_again_and_a_stopped_rerun_resumes(spark, tmp_path):
+    calls, fates = [], [None, None, None, Killed]
+
+    def stage(name):
+        calls.append(name)
+        if fates and (fate := fates.pop(0)):
+            raise fate
+        return {"rows": spark.range(len(calls))}
+
+    run = daily.DailyRun(spark, str(tmp_path), str(tmp_path), RUN_AT)
+    run.stages = {name: partial(stage, name) for name in "ab"}
+    for _ in range(3):
+        with suppress(Killed):
+            run.start()
+    assert calls == list("ababb")
+    assert rows_of(run.outputs()) == [("a", "rows", 3), ("b", "rows", 5)]
