@@ -16,6 +16,7 @@ from sillon.schemas import CLEAN_WEATHER, WEATHER_MEASURES
 
 DAY_KEY = ("site_id", "jour")
 FILLED_MEASURES = ("temp_max", "temp_min", "temp_moy", "precipitation_mm", "evapotranspiration")
+MEDIANS = {name: f"mediane_{name}" for name in FILLED_MEASURES}
 
 
 @built_once
@@ -70,8 +71,18 @@ def capped_days(days: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def fill_with_site_medians(days: DataFrame) -> DataFrame:
     """Replace missing temperatures, rain and evapotranspiration with the site's exact (lower) median."""
     site = Window.partitionBy("site_id")
-    medians = {name: F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {name})") for name in FILLED_MEASURES}
-    return days.withColumns({name: F.coalesce(name, median.over(site)) for name, median in medians.items()})
+    return days.withColumns({name: F.coalesce(name, _median(name).over(site)) for name in FILLED_MEASURES})
+
+
+def site_medians(days: DataFrame) -> DataFrame:
+    """The values that :func:`fill_with_site_medians` fills in, as one row per site with the columns ``MEDIANS``."""
+    return days.groupBy("site_id").agg(*(_median(name).alias(median) for name, median in MEDIANS.items()))
+
+
+def fill_from(days: DataFrame, medians: DataFrame) -> DataFrame:
+    """Like :func:`fill_with_site_medians` for a part of the history, given the :func:`site_medians` of all of it."""
+    filled = {name: F.coalesce(name, median) for name, median in MEDIANS.items()}
+    return days.join(medians, "site_id", "left").withColumns(filled).select(*days.columns)
 
 
 def clean_days(days: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -106,3 +117,7 @@ def site_climate(days: DataFrame) -> DataFrame:
         F.sum("stress_thermique").alias("jours_stress"),
         F.avg("bilan_hydrique").alias("bilan_hydrique_moy"),
     )
+
+
+def _median(name: str) -> Column:
+    return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {name})")

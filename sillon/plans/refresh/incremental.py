@@ -1,29 +1,40 @@
-"""Keeping the stored enriched cycles equal to a full rebuild, without cleaning all the weather again.
+"""Keeping the stored enriched cycles equal to a full rebuild, at the cost of what has arrived.
 
-A new reading can displace an older one or move its site's medians, so every cycle of that site is summarised
-again. All other cycles keep their stored weather figures. Plots and annual prices, which are small beside the
-weather, are joined afresh, and only cycles that really differ are merged into the table.
+Beside the cycles, the job stores the kept reading of every site and day and each site's medians. A refresh reads only
+the new readings. It summarises the weather again only for cycles that are new, that hold a changed day, or that hold
+a filled day of a site whose medians moved. Cycles whose plot or annual price changed keep their weather figures.
 """
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from sillon.execution import materialize, new_folder
-from sillon.functions.dates import plausible_year, time_literal
-from sillon.operators import enrichment
-from sillon.operators.keyed import CHANGE, as_first_load, attach
-from sillon.operators.weather import clean_readings
-from sillon.schemas import CYCLE_WEATHER, DECLARATION, ENRICHED_CYCLES, STRING, schema_of
+from pyspark.sql.types import StructType
+
+from sillon.execution import materialize, new_folder, releases_scratch
+from sillon.functions.dates import plausible_year, time_literal, year_month
+from sillon.operators import enrichment, weather
+from sillon.operators.intervals import covering
+from sillon.operators.keyed import CHANGE, all_present, as_first_load, differing, only_keys
+from sillon.schemas import (
+    BIGINT,
+    CYCLE_WEATHER,
+    DECLARATION,
+    ENRICHED_CYCLES,
+    INT,
+    PLOT_SOIL,
+    STRING,
+    WEATHER_DAYS,
+    doubles,
+    schema_of,
+)
 from sillon.sources.ledger import Ledger
 from sillon.sources.partitioned import PartitionedTable
 from sillon.sources.raw import RawInputs
 
-# The day after the last growing season of the collection period.
-END_OF_CAMPAIGN = datetime(2024, 12, 1)
-MAX_BROADCAST_SITES = 2_000_000
+log = logging.getLogger(__name__)
 
 _CYCLE_AND_WEATHER = (
     "cycle_id",
@@ -35,6 +46,7 @@ _CYCLE_AND_WEATHER = (
     "alerte_deficit_hydrique",
     "alerte_stress_thermique",
 )
+_LOOKED_UP = ("superficie_ha", *PLOT_SOIL.names, "prix_moy_fcfa_kg")
 
 
 @dataclass(frozen=True)
@@ -48,67 +60,109 @@ class IncrementalEnrichment:
     def table(self) -> PartitionedTable:
         """The enriched cycles, by year; ``changement`` tells how each differs from the first state."""
         schema = schema_of(ENRICHED_CYCLES, changement=STRING)
-        year = plausible_year("annee")
-        return PartitionedTable(self.raw.spark, f"{self.folder}/dataset_enrichi", schema, ["cycle_id"], year)
+        return self._table("dataset_enrichi", schema, ["cycle_id"], plausible_year("annee"))
+
+    @property
+    def days(self) -> PartitionedTable:
+        """The lowest-numbered reading of every site and day, by month."""
+        schema = schema_of(WEATHER_DAYS, releve_id=BIGINT)
+        return self._table("jours_retenus", schema, list(weather.DAY_KEY), year_month("jour"))
+
+    @property
+    def medians(self) -> PartitionedTable:
+        """Each site's medians, and the number of the ``refresh`` that last moved them."""
+        schema = schema_of(site_id=BIGINT, **doubles(*weather.MEDIANS.values()), refresh=INT)
+        return self._table("medianes", schema, ["site_id"], F.lit(0))
 
     @property
     def progress(self) -> Ledger:
         """One entry per finished build or refresh."""
         return Ledger(self.raw.spark, f"{self.folder}/progress")
 
-    def build(self, before: datetime) -> None:
-        """Store the first state, from the readings, cycles and quotes that arrived before a given time."""
-        arrived = F.col("recu_le") < time_literal(before)
+    def build(self, before: datetime | None = None) -> None:
+        """Store the first state, from all readings, cycles and quotes or from those that arrived before a time."""
+        arrived = F.col("recu_le") < time_literal(before) if before else F.lit(True)
         readings, cycles, quotes = (
             table.where(arrived) for table in (self.raw.readings(), self.raw.cycles(), self.raw.quotes())
         )
-        self.table.replace(as_first_load(enrichment.enrich(cycles, clean_readings(readings), self.raw.plots(), quotes)))
-        self.progress.append(weather_from=before.isoformat())
+        self.days.replace(weather.first_readings(readings))
+        self.medians.replace(weather.site_medians(self._capped_days()).withColumn("refresh", F.lit(0)))
+        days = weather.fill_from(self._capped_days(), self.medians.read())
+        self.table.replace(as_first_load(enrichment.enrich(cycles, days, self.raw.plots(), quotes)))
+        self.progress.append(refresh=0, weather_from=(before or _latest_arrival(readings) or datetime.min).isoformat())
+
+    def refresh(self) -> int:
+        """Apply all later arrivals and return the number of cycles that were computed again.
+
+        Every step can be repeated and progress is recorded last, so a stopped refresh is simply done again.
+        """
+        last = self.progress.last()
+        number, weather_from = last["refresh"] + 1, datetime.fromisoformat(last["weather_from"])
+        readings = self.raw.readings().where(F.col("recu_le") >= time_literal(weather_from))
+        arrivals = materialize(weather.first_readings(readings))
+        self.days.merge(arrivals, version=F.bitwise_not("releve_id"))
+        self._update_medians(arrivals, number)
 
-    def refresh(self) -> None:
-        """Apply all later arrivals. Progress is recorded last, so a stopped refresh is simply done again."""
-        weather_from = self.progress.last()["weather_from"]
-        readings, cycles = self.raw.readings(), enrichment.finite_cycles(self.raw.cycles())
         stored = self.table.read().drop(CHANGE)
-
-        new_readings = readings.where(F.col("recu_le") >= time_literal(datetime.fromisoformat(weather_from)))
-        new_cycles = cycles.join(stored, "cycle_id", "left_anti").select("site_id")
-        arrivals = new_readings.select("site_id", "recu_le").unionByName(new_cycles, allowMissingColumns=True)
-        stale_sites = materialize(arrivals.groupBy("site_id").agg(F.max("recu_le").alias("latest")))
-        site_count, latest = stale_sites.agg(F.count("*"), F.max("latest")).first()
-
-        # Raw readings must not be shuffled by site. If the sites are too many to broadcast, all readings are
-        # cleaned, and the join with the stale cycles leaves out the others.
-        if site_count <= MAX_BROADCAST_SITES:
-            readings = readings.join(F.broadcast(stale_sites), "site_id", "left_semi")
-        stale_cycles = attach(cycles, stale_sites, ["site_id"], "left_semi")
-        summarised = enrichment.with_weather(stale_cycles, clean_readings(readings))
-        untouched = attach(stored, stale_sites, ["site_id"], "left_anti")
-        current = (
-            summarised.select(*_CYCLE_AND_WEATHER)
-            .unionByName(untouched.select(*_CYCLE_AND_WEATHER))
-            .transform(enrichment.with_plot, self.raw.plots())
-            .transform(enrichment.with_economics, self.raw.quotes())
-        )
-        self.table.merge(materialize(_differing(current, stored)))
+        summarised = self._summarise(self._stale_cycles(arrivals, stored, number))
+        repriced = stored.join(self._with_other_lookups(stored), "cycle_id", "left_semi").select(*_CYCLE_AND_WEATHER)
+        recomputed = summarised.union(repriced.join(summarised, "cycle_id", "left_anti"))
+        current = materialize(self._look_up(recomputed).select(*ENRICHED_CYCLES.names))
+        self.table.merge(materialize(differing(current, stored, ["cycle_id"])))
 
         # The latest arrival time is looked at again next time, as more readings may yet be stamped with it.
-        self.progress.append(weather_from=latest.isoformat() if latest else weather_from)
-
-
-def enriched_incremental_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, baseline: datetime = END_OF_CAMPAIGN
-) -> DataFrame:
-    """Bring the stored enriched cycles up to date, and tell which changed since the ``baseline`` they started from."""
+        self.progress.append(refresh=number, weather_from=(_latest_arrival(readings) or weather_from).isoformat())
+        return current.count()
+
+    def _update_medians(self, arrivals: DataFrame, number: int) -> None:
+        """A move is stamped with the refresh, so that one which is stopped and done again still knows of it."""
+        current = weather.site_medians(only_keys(self._capped_days(), _sites(arrivals)))
+        self.medians.merge(differing(current, self.medians.read(), ["site_id"]).withColumn("refresh", F.lit(number)))
+
+    def _stale_cycles(self, arrivals: DataFrame, stored: DataFrame, number: int) -> DataFrame:
+        days, cycles = self.days.read(), enrichment.finite_cycles(self.raw.cycles())
+        changed = only_keys(days, arrivals.select(*weather.DAY_KEY, "releve_id"))
+        moved_sites = self.medians.read().where(F.col("refresh") == number).select("site_id")
+        refilled = only_keys(days.where(~all_present(weather.FILLED_MEASURES)), moved_sites)
+        touched = covering(stored, changed.unionByName(refilled)).select("cycle_id")
+        settled = stored.select("cycle_id").join(touched, "cycle_id", "left_anti")
+        return materialize(cycles.join(settled, "cycle_id", "left_anti"))
+
+    def _summarise(self, cycles: DataFrame) -> DataFrame:
+        first, last = cycles.agg(F.min("date_semis"), F.max("date_recolte")).first()
+        days = only_keys(self._capped_days().where(F.col("jour").between(F.lit(first), F.lit(last))), _sites(cycles))
+        summarised = enrichment.with_weather(cycles, weather.fill_from(days, self.medians.read()))
+        return materialize(summarised.select(*_CYCLE_AND_WEATHER))
+
+    def _with_other_lookups(self, stored: DataFrame) -> DataFrame:
+        """The ids of the cycles whose plot or rounded annual price is no longer the stored one."""
+        fresh = self._look_up(stored.select(*_CYCLE_AND_WEATHER, F.struct(*_LOOKED_UP).alias("stored")))
+        return fresh.where(~F.struct(*_LOOKED_UP).eqNullSafe(F.col("stored"))).select("cycle_id")
+
+    def _look_up(self, cycles: DataFrame) -> DataFrame:
+        return enrichment.with_economics(enrichment.with_plot(cycles, self.raw.plots()), self.raw.quotes())
+
+    def _capped_days(self) -> DataFrame:
+        return weather.capped_days(self.days.read())
+
+    def _table(self, name: str, schema: StructType, keys: list[str], partition: Column) -> PartitionedTable:
+        return PartitionedTable(self.raw.spark, f"{self.folder}/{name}", schema, keys, partition)
+
+
+@releases_scratch
+def enriched_incremental_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring the stored enriched cycles up to date, or store them first, and tell which changed since then."""
     enriched = IncrementalEnrichment(RawInputs(spark, data_dir), output_dir or new_folder(spark, "incremental"))
-    if not (enriched.table.exists() and enriched.progress.last()):
-        enriched.build(baseline)
-    enriched.refresh()
+    if enriched.progress.last():
+        log.info("%d cycles were computed again", enriched.refresh())
+    else:
+        enriched.build()
     return enriched.table.read()
 
 
-def _differing(current: DataFrame, stored: DataFrame) -> DataFrame:
-    """The current rows that are new or differ from the stored row in any column, two nulls being equal."""
-    row = F.struct(*ENRICHED_CYCLES.names)
-    paired = current.join(stored.select("cycle_id", row.alias("stored")), "cycle_id", "left")
-    return paired.where(~row.eqNullSafe(F.col("stored"))).select(*ENRICHED_CYCLES.names)
+def _sites(rows: DataFrame) -> DataFrame:
+    return rows.select("site_id").distinct()
+
+
+def _latest_arrival(readings: DataFrame) -> datetime | None:
+    return readings.agg(F.max("recu_le")).first()[0]

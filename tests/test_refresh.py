@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from sillon.errors import MissingDataError
 from sillon.execution import small_frame
 from sillon.models import anomalies
+from sillon.operators import keyed
 from sillon.operators.keyed import as_first_load
-from sillon.plans.refresh import daily, incremental
-from sillon.plans.refresh.incremental import END_OF_CAMPAIGN, IncrementalEnrichment, enriched_incremental_refresh
+from sillon.plans.refresh import daily
+from sillon.plans.refresh.incremental import IncrementalEnrichment, enriched_incremental_refresh
 from sillon.plans.refresh.merges import cycle_corrections_merge, weather_upsert
 from sillon.schemas import INT, STRING, schema_of
 from sillon.sources.ledger import Ledger
@@ -26,6 +27,7 @@ from tests.farms import odd_network, response_body, write_tables
 from tests.helpers import SMALL_FOREST, rows_of
 
 RUN_AT = datetime(2025, 2, 1, 6)
+END_OF_CAMPAIGN = datetime(2024, 12, 1)
 
 
 class Killed(BaseException):
@@ -102,9 +104,9 @@ def test_merging_the_same_changes_again_alters_nothing(spark, odd_dir, tmp_path,
     assert {row[-1] for row in first} == {"inserted", "updated", "unchanged"}
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, incremental.MAX_BROADCAST_SITES])
+@pytest.mark.parametrize("broadcast_limit", [0, keyed.MAX_BROADCAST_KEYS])
 def test_a_stopped_and_repeated_refresh_equals_a_full_rebuild(spark, odd_dir, tmp_path, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(incremental, "MAX_BROADCAST_SITES", broadcast_limit)
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", broadcast_limit)
     early = {
         name: [row for row in rows if row.get("recu_le", datetime.min) < END_OF_CAMPAIGN]
         for name, rows in odd_network().items()
@@ -128,6 +130,29 @@ def test_a_stopped_and_repeated_refresh_equals_a_full_rebuild(spark, odd_dir, tm
         assert_same_table(refreshed.toArrow(), rebuilt.append_column("changement", [changes]))
 
 
+def test_a_refresh_computes_only_the_cycles_that_its_arrivals_affect(spark, tmp_path):
+    def reading(number, day, rain, arrival=RUN_AT):
+        return {"releve_id": number, "site_id": 1, "jour": date(2024, 5, day), "precipitation_mm": rain, "recu_le": arrival}
+
+    def cycle(number, first, last):
+        period = {"date_semis": date(2024, 5, first), "date_recolte": date(2024, 5, last)}
+        return {"cycle_id": number, "site_id": 1, "recu_le": datetime(2024, 6, 1)} | period
+
+    def job(name, readings):
+        others = dict.fromkeys(("temp_max", "temp_min", "temp_moy", "evapotranspiration"), 20)
+        tables = {"meteo": [row | others for row in readings], "production": [cycle(1, 1, 2), cycle(2, 3, 4)]}
+        return IncrementalEnrichment(RawInputs(spark, write_tables(tmp_path / name, tables)), f"{tmp_path}/store")
+
+    known = [reading(day, day, rain, datetime(2024, 6, 1)) for day, rain in enumerate([2, 2, 2, None], start=1)]
+    job("first", known).build(END_OF_CAMPAIGN)
+    outside = [*known, reading(10, 10, 9), reading(11, 1, 99)]
+    assert job("outside", outside).refresh() == 0
+
+    wet = job("wet", [*outside, *(reading(day, day, 9) for day in range(20, 25))])
+    assert wet.refresh() == 1
+    assert rows_of(wet.table.read(), "meteo_pluie_totale_mm", "changement") == [(4, "unchanged"), (11, "updated")]
+
+
 def expected_daily_outputs(data_dir, scratch):
     """The daily run's row counts by SQL, on a copy of the inputs whose weather is the merged weather."""
     merged = run_sql(STATEMENTS["weather_upsert"], data_dir)
