@@ -42,14 +42,18 @@ def cycle_page(
     return matching(cycles, annee=year, culture=crop, parcelle_id=plot).orderBy("cycle_id").limit(limit)
 
 
+def days_between(days: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
+    """The days between the bounds, both included."""
+    if start is not None:
+        days = days.where(F.col("jour") >= start)
+    return days if end is None else days.where(F.col("jour") <= end)
+
+
 def newest_days(days: DataFrame, start: date | None = None, end: date | None = None, limit: int = 90) -> DataFrame:
     """Each site's ``limit`` newest days between the bounds, both included; ``rang`` is 1 for the newest."""
     _check_limit(limit, MAX_DAYS_PER_SITE)
-    if start is not None:
-        days = days.where(F.col("jour") >= start)
-    if end is not None:
-        days = days.where(F.col("jour") <= end)
-    return _leading(first_rows(days, ["site_id"], [F.desc("jour")], limit), "site_id", "jour", "rang")
+    newest = first_rows(days_between(days, start, end), ["site_id"], [F.desc("jour")], limit)
+    return _leading(newest, "site_id", "jour", "rang")
 
 
 def alerts_in_state(alerts: DataFrame, resolved: bool = False) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from sillon.execution import new_folder
 from sillon.models import prices
-from sillon.models.prices import PER_CROP, PER_MARKET, weekly_prices
+from sillon.models.price_curve import CurveSettings
+from sillon.models.prices import DEFAULT_SETTINGS, HORIZON_WEEKS, PER_CROP, PER_MARKET, weekly_prices
 from sillon.operators.lookups import matching
 from sillon.schemas import DATE, STRING, doubles, schema_of
 from sillon.sources.raw import RawInputs
@@ -15,32 +16,50 @@ FORECASTS, MARKET_FORECASTS = "previsions", "previsions_marches"
 FORECAST_SCHEMA = schema_of(culture=STRING, semaine=DATE, **doubles(*prices.FORECAST_PRICES))
 
 
-def store_crop_forecasts(quotes: DataFrame, model_dir: str) -> DataFrame:
+def store_crop_forecasts(
+    quotes: DataFrame, model_dir: str, horizon: int = HORIZON_WEEKS, settings: CurveSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Forecast every crop's price over all markets, and store and return the forecasts."""
-    forecasts = prices.forecast(weekly_prices(quotes, PER_CROP), PER_CROP)
+    forecasts = prices.forecast(weekly_prices(quotes, PER_CROP), PER_CROP, horizon, settings)
     return store(forecasts.select(*FORECAST_SCHEMA.names), f"{model_dir}/{FORECASTS}")
 
 
-def stored_forecasts(spark: SparkSession, model_dir: str, crop: str | None = None) -> DataFrame:
-    """The stored forecasts of one crop or of all; raises ``MissingDataError`` if none are stored."""
-    return matching(read_stored(spark, f"{model_dir}/{FORECASTS}", FORECAST_SCHEMA), culture=crop)
-
-
-def price_series(quotes: DataFrame, model_dir: str, crop: str | None = None) -> DataFrame:
-    """The weekly history of one crop or of all, followed by the stored forecast."""
-    history = weekly_prices(matching(quotes, culture=crop), PER_CROP)
-    return prices.history_then_forecast(history, stored_forecasts(quotes.sparkSession, model_dir, crop))
+def price_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    horizon: int = HORIZON_WEEKS,
+    interval: float = DEFAULT_SETTINGS.interval_width,
+) -> DataFrame:
+    """Forecast each crop's price, by default for 26 weeks with an 80% interval, and store the forecasts."""
+    quotes, settings = RawInputs(spark, data_dir).quotes(), CurveSettings(interval_width=interval)
+    return store_crop_forecasts(quotes, output_dir or new_folder(spark, "models"), horizon, settings)
 
 
-def price_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Forecast each crop's price for 26 weeks, with an 80% interval, and store the forecasts."""
-    return store_crop_forecasts(RawInputs(spark, data_dir).quotes(), output_dir or new_folder(spark, "models"))
+def market_price_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    horizon: int = HORIZON_WEEKS,
+    interval: float = DEFAULT_SETTINGS.interval_width,
+) -> DataFrame:
+    """Forecast the price of every crop at every market, by default for 26 weeks, and store the forecasts."""
+    history = weekly_prices(RawInputs(spark, data_dir).quotes(), PER_MARKET)
+    forecasts = prices.forecast(history, PER_MARKET, horizon, CurveSettings(interval_width=interval))
+    return store(forecasts, f"{output_dir or new_folder(spark, 'models')}/{MARKET_FORECASTS}")
 
 
-def market_price_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Forecast 26 weeks of prices for every crop at every market, and store the forecasts."""
-    forecasts = prices.forecast(weekly_prices(RawInputs(spark, data_dir).quotes(), PER_MARKET), PER_MARKET)
-    return store(forecasts, f"{output_dir or new_folder(spark, 'models')}/{MARKET_FORECASTS}")
+def price_bands(
+    spark: SparkSession,
+    data_dir: str,
+    horizon: int = HORIZON_WEEKS,
+    interval: float = 0.9,
+    changepoint_prior_scale: float = DEFAULT_SETTINGS.changepoint_prior_scale,
+) -> DataFrame:
+    """Give each crop's price band over its history and the horizon, and mark the weeks whose price left it."""
+    settings = CurveSettings(changepoint_prior_scale=changepoint_prior_scale, interval_width=interval)
+    history = weekly_prices(RawInputs(spark, data_dir).quotes(), PER_CROP)
+    return prices.bands(prices.fitted_weeks(history, PER_CROP, horizon, settings), PER_CROP)
 
 
 def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,21 +79,20 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_history_with_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, crop: str | None = None
+    spark: SparkSession, data_dir: str, model_dir: str, crop: str | None = None
 ) -> DataFrame:
-    """Store fresh forecasts and give one series per crop: its history, then its forecast."""
-    output_dir = output_dir or new_folder(spark, "models")
-    price_forecast(spark, data_dir, output_dir)
-    return price_series(RawInputs(spark, data_dir).quotes(), output_dir, crop)
+    """Give one series per crop: its weekly history, then the forecast that is stored in ``model_dir``."""
+    history = weekly_prices(matching(RawInputs(spark, data_dir).quotes(), culture=crop), PER_CROP)
+    return prices.history_then_forecast(history, _stored_forecasts(spark, model_dir, crop))
 
 
-def forecast_lookup(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, crop: str | None = None
-) -> DataFrame:
-    """Store fresh forecasts and list them in whole francs, for one crop or all."""
-    output_dir = output_dir or new_folder(spark, "models")
-    price_forecast(spark, data_dir, output_dir)
-    return prices.in_whole_francs(stored_forecasts(spark, output_dir, crop))
+def forecast_lookup(spark: SparkSession, model_dir: str, crop: str | None = None) -> DataFrame:
+    """List the stored forecasts in whole francs, for one crop or all."""
+    return prices.in_whole_francs(_stored_forecasts(spark, model_dir, crop))
+
+
+def _stored_forecasts(spark: SparkSession, model_dir: str, crop: str | None) -> DataFrame:
+    return matching(read_stored(spark, f"{model_dir}/{FORECASTS}", FORECAST_SCHEMA), culture=crop)
 
 
 def _fitted_crops(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sillon.execution import concurrently, materialize, new_folder, releases_scratch, row_counts, small_frame, stack
 from sillon.models import anomalies, prices, yields
 from sillon.models.segments import Segmentation, compare_segment_counts, summarise_segments
+from sillon.models.yield_diagnostics import errors_by_prediction, residual_bins
 from sillon.models.yields import DEFAULT_SETTINGS, ForestSettings
 from sillon.operators import alerts, performance, profiling
 from sillon.plans.inputs import FarmData
@@ -129,7 +130,8 @@ def _diagnostics(quotes: DataFrame, model_dir: str) -> dict[str, Callable[[], Da
     return {
         "train_test_summary": lambda: yields.compare_sides(split),
         "yield_model_metrics": lambda: yields.reported_accuracy(results[PREDICTIONS]),
-        "residual_histogram": lambda: profiling.histogram(results[PREDICTIONS], "residu", 20, nb_cycles=F.lit(True)),
+        "residual_histogram": lambda: residual_bins(results[PREDICTIONS]),
+        "residuals_by_prediction": lambda: errors_by_prediction(results[PREDICTIONS]),
         "segment_count_sweep": lambda: compare_segment_counts(plots),
         "segment_silhouette": lambda: Segmentation.load(spark, f"{model_dir}/{SEGMENT_MODEL}").silhouettes(plots),
         "segment_summary": lambda: summarise_segments(results[SEGMENTS]),

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from sillon.execution import concurrently, materialize, new_folder, releases_scratch, spread
 from sillon.functions.dates import time_literal
 from sillon.models import yields
+from sillon.models.yield_diagnostics import errors_by_prediction, residual_bins, response_curves
 from sillon.models.yields import DEFAULT_SETTINGS, ForestSettings, YieldModel
 from sillon.operators import scenarios
 from sillon.plans.inputs import FarmData
-from sillon.sources.stored import store
+from sillon.sources.stored import read_stored, store
 
 log = logging.getLogger(__name__)
 
@@ -127,21 +128,27 @@ def scenario_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("scenario_id", "culture", *scenarios.FIELDS, "accepte", "motifs")
 
 
-def ensure_yield_model(
-    spark: SparkSession, data_dir: str, model_dir: str, settings: ForestSettings = DEFAULT_SETTINGS
-) -> None:
-    """Train and save the yield model unless ``model_dir`` already holds one."""
-    if not YieldModel.is_saved(spark, f"{model_dir}/{YIELD_MODEL}"):
-        TrainingData(_model_cycles(spark, data_dir), settings).fit().save(f"{model_dir}/{YIELD_MODEL}")
+def scenario_scoring(spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Predict the yield of every valid what-if request with the model that is saved in ``model_dir``."""
+    requests = FarmData(spark, data_dir).scenarios()
+    return score_scenarios(requests, model_dir, output_dir or new_folder(spark, "scenarios"))
 
 
-def scenario_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ForestSettings = DEFAULT_SETTINGS
-) -> DataFrame:
-    """Predict the yield of every valid what-if request with the model in ``output_dir``, trained first if absent."""
-    output_dir = output_dir or new_folder(spark, "scenarios")
-    ensure_yield_model(spark, data_dir, output_dir, settings)
-    return score_scenarios(FarmData(spark, data_dir).scenarios(), output_dir, output_dir)
+def yield_response_curves(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Predict all real cycles with the saved model as fertiliser, irrigation, soil pH or nitrogen is varied."""
+    model = YieldModel.load(spark, f"{model_dir}/{YIELD_MODEL}")
+    features = materialize(yields.feature_rows(_model_cycles(spark, data_dir), model.crop_codes))
+    return response_curves(model.forest, spread(features))
+
+
+def residual_histogram(spark: SparkSession, model_dir: str, bins: int = 20) -> DataFrame:
+    """Give the distribution of the held-out residuals that training stored, in bins of equal width."""
+    return residual_bins(read_stored(spark, f"{model_dir}/{PREDICTIONS}"), bins)
+
+
+def residuals_by_prediction(spark: SparkSession, model_dir: str, bins: int = 20) -> DataFrame:
+    """Give the bias and error of the held-out predictions that training stored, by band of predicted yield."""
+    return errors_by_prediction(read_stored(spark, f"{model_dir}/{PREDICTIONS}"), bins)
 
 
 def _model_cycles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,11 @@ def alerted_plot_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.plot_lists(alerts.raised_alerts(FarmData(spark, data_dir).flagged_cycles()))
 
 
+def alerted_plots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the alerts per farm, type and plot: the facts of ``alerted_plot_list`` as rows, for farms of any size."""
+    return alerts.alerted_plots(alerts.raised_alerts(FarmData(spark, data_dir).flagged_cycles()))
+
+
 def alerted_plots_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many distinct plots and farms each type of alert reached, per crop and year."""
     return alerts.alert_reach(alerts.raised_alerts(FarmData(spark, data_dir).flagged_cycles()))

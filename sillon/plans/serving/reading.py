@@ -1,29 +1,111 @@
-"""Answering requests from stored data."""
+"""Answering requests from what the load, alert and daily jobs have stored. No read changes anything that is stored."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sillon.errors import MissingDataError
-from sillon.execution import new_folder
-from sillon.operators.lookups import matching
+from sillon.execution import concurrently, stack
+from sillon.operators import lookups
+from sillon.operators.alerts import raised_alerts
 from sillon.operators.performance import PERFORMANCE_VIEW, plot_results
-from sillon.plans.serving.alerts import ALERT_TABLE
-from sillon.plans.serving.load import open_loader, warehouse_enriched_rows
+from sillon.plans.serving.alerts import ALERT_TABLE, ALERT_TABLE_SCHEMA, with_alert_ids
 from sillon.sources.enriched import EnrichedStore
 from sillon.sources.fallback import first_available
-from sillon.sources.warehouse import SERVING_TABLES, Warehouse
+from sillon.sources.warehouse import SERVING_TABLES, Warehouse, open_warehouse
 
 _PERFORMANCE_OF_CROP = "SELECT * FROM v_performance_parcelle WHERE :crop IS NULL OR culture = :crop"
 
+Query = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class Reader:
+    """Reads from the serving tables, or from the CSV copies when a table fails; ``origine`` says which answered.
+
+    A filter that is left out keeps all rows. If neither source can be read, ``MissingDataError`` is raised.
+    """
+
+    warehouse: Warehouse
+    copies: EnrichedStore
+
+    def plots(self, crop: str | None = None) -> DataFrame:
+        """Each plot once."""
+        return self._answer("parcelles", self.copies.plots_from_csv, lambda plots: lookups.list_plots(plots, crop))
+
+    def cycles(
+        self, year: int | None = None, crop: str | None = None, plot: str | None = None, limit: int | None = None
+    ) -> DataFrame:
+        """The enriched cycles; with a ``limit``, those with the lowest ids."""
+
+        def query(cycles: DataFrame) -> DataFrame:
+            wanted = lookups.matching(cycles, annee=year, culture=crop, parcelle_id=plot)
+            return wanted if limit is None else lookups.cycle_page(wanted, limit=limit)
+
+        return self._answer("dataset_enrichi", self.copies.cycles_from_csv, query)
+
+    def weather(self, start: date | None = None, end: date | None = None, limit: int | None = None) -> DataFrame:
+        """The clean days; with a ``limit``, each site's newest."""
+
+        def query(days: DataFrame) -> DataFrame:
+            wanted = lookups.days_between(days, start, end)
+            return wanted if limit is None else lookups.newest_days(wanted, limit=limit)
+
+        return self._answer("meteo", self.copies.daily_weather_from_csv, query)
+
+    def performance(self) -> DataFrame:
+        """The results per farm, plot, crop and year."""
+        return self._answer("dataset_enrichi", self.copies.cycles_from_csv, plot_results)
+
+    def alerts(self, resolved: bool = False) -> DataFrame:
+        """The open (or resolved) alerts, newest first. The copy knows only open ones, without figures or times."""
+
+        def from_flags() -> DataFrame:
+            alerts = with_alert_ids(raised_alerts(self.copies.cycles_from_csv()))
+            return alerts.drop("message", "valeur", "seuil", "date_alerte").to(ALERT_TABLE_SCHEMA)
+
+        return self._answer(ALERT_TABLE, from_flags, lambda alerts: lookups.alerts_in_state(alerts, resolved))
+
+    def totals(self) -> DataFrame:
+        """Per read and farm: the rows, the crops and a control total of the unfiltered answer."""
+        reads = {
+            "parcelles": (self.plots, "superficie_ha"),
+            "cycles": (self.cycles, "marge_nette_fcfa_ha"),
+            "meteo": (self.weather, "precipitation_mm"),
+            "performance": (self.performance, "rendement_moy"),
+        }
+
+        def totals(name: str, answer: DataFrame) -> DataFrame:
+            crops = F.count_distinct("culture") if "culture" in answer.columns else F.lit(None).cast("bigint")
+            return answer.groupBy(F.lit(name).alias("lecture"), "origine", "site_id").agg(
+                F.count("*").alias("nb_lignes"),
+                crops.alias("nb_cultures"),
+                F.sum(reads[name][1]).cast("double").alias("total_controle"),
+            )
+
+        return stack(map(totals, reads, concurrently(self.warehouse.spark, *(read for read, _ in reads.values()))))
+
+    def _answer(self, table: str, copy: Callable[[], DataFrame], query: Query) -> DataFrame:
+        return first_available({"table": lambda: query(self.warehouse.read(table)), "csv": lambda: query(copy())})
+
+
+def open_reader(spark: SparkSession, output_dir: str, namespace: str | None = None) -> Reader:
+    """A reader of what jobs stored in ``output_dir``, and in the catalog ``namespace`` if one is named."""
+    return Reader(open_warehouse(spark, output_dir, namespace), EnrichedStore(spark, f"{output_dir}/enriched"))
+
 
 def serve_cycles(
     enriched: EnrichedStore, year: int | None = None, crop: str | None = None, plot: str | None = None
 ) -> DataFrame:
-    """Matching enriched cycles from their table, or from the CSV copy if that fails; ``origine`` says which."""
+    """Matching cycles with all enriched columns from their Parquet table, or from the CSV copy if that fails."""
     wanted = {"annee": year, "culture": crop, "parcelle_id": plot}
     return first_available(
         {
-            "table": lambda: matching(enriched.cycles(), **wanted),
-            "csv": lambda: matching(enriched.cycles_from_csv(), **wanted),
+            "table": lambda: lookups.matching(enriched.cycles(), **wanted),
+            "csv": lambda: lookups.matching(enriched.cycles_from_csv(), **wanted),
         }
     )
 
@@ -43,10 +125,52 @@ def query_warehouse(warehouse: Warehouse, statement: str, **parameters: object)
     return warehouse.spark.sql(f"WITH {definitions} (\n{query}\n)", args=parameters, **tables)
 
 
+def served_plots(
+    spark: SparkSession, output_dir: str, crop: str | None = None, namespace: str | None = None
+) -> DataFrame:
+    """List the loaded plots, or those of the CSV copy if their table fails."""
+    return open_reader(spark, output_dir, namespace).plots(crop)
+
+
+def served_cycles(
+    spark: SparkSession,
+    output_dir: str,
+    year: int | None = None,
+    crop: str | None = None,
+    plot: str | None = None,
+    limit: int | None = None,
+    namespace: str | None = None,
+) -> DataFrame:
+    """List the loaded enriched cycles, or those of the CSV copy if their table fails."""
+    return open_reader(spark, output_dir, namespace).cycles(year, crop, plot, limit)
+
+
+def served_weather(
+    spark: SparkSession,
+    output_dir: str,
+    start: date | None = None,
+    end: date | None = None,
+    limit: int | None = None,
+    namespace: str | None = None,
+) -> DataFrame:
+    """List the loaded weather days, or those of the CSV copy if their table fails."""
+    return open_reader(spark, output_dir, namespace).weather(start, end, limit)
+
+
+def served_alerts(
+    spark: SparkSession, output_dir: str, resolved: bool = False, namespace: str | None = None
+) -> DataFrame:
+    """List the alerts that the alert job or the daily run stored, or rebuild them from the CSV copy if that fails."""
+    return open_reader(spark, output_dir, namespace).alerts(resolved)
+
+
 def served_performance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, crop: str | None = None
+    spark: SparkSession, output_dir: str, crop: str | None = None, namespace: str | None = None
 ) -> DataFrame:
-    """Load the enriched serving table and read its performance view with SQL, as an application would."""
-    output_dir = output_dir or new_folder(spark, "load")
-    warehouse_enriched_rows(spark, data_dir, output_dir)
-    return query_warehouse(open_loader(spark, output_dir).warehouse, _PERFORMANCE_OF_CROP, crop=crop)
+    """Read the performance view of the loaded enriched table with SQL, as an application would."""
+    return query_warehouse(open_warehouse(spark, output_dir, namespace), _PERFORMANCE_OF_CROP, crop=crop)
+
+
+def serving_reads(spark: SparkSession, output_dir: str, namespace: str | None = None) -> DataFrame:
+    """Answer the plot, cycle, weather and performance reads, and total each answer per farm."""
+    return open_reader(spark, output_dir, namespace).totals()

@@ -3,13 +3,15 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from sillon.schemas import CLEAN_WEATHER, ENRICHED_CYCLES, WEEKLY_WEATHER
+from sillon.execution import spread
+from sillon.schemas import CLEAN_WEATHER, ENRICHED_CYCLES, PLOTS, WEEKLY_WEATHER
 from sillon.sources import files
-from sillon.sources.csv_files import read_csv
+from sillon.sources.csv_files import read_csv, write_csv
 from sillon.sources.stored import read_stored, require_complete
 
-DAILY_WEATHER, WEEKS, CYCLES = "meteo_nettoyee", "meteo_hebdo", "dataset_enrichi"
+DAILY_WEATHER, WEEKS, CYCLES, REGISTER = "meteo_nettoyee", "meteo_hebdo", "dataset_enrichi", "parcelles"
 
 
 @dataclass(frozen=True)
@@ -37,6 +39,21 @@ class EnrichedStore:
 
     def cycles_from_csv(self) -> DataFrame:
         """The enriched cycles from their CSV copy, with the same types and values."""
-        path = f"{self.folder}/{CYCLES}.csv"
+        return self._copy(CYCLES, ENRICHED_CYCLES)
+
+    def daily_weather_from_csv(self) -> DataFrame:
+        """The clean daily weather from the CSV copy that a load leaves."""
+        return self._copy(DAILY_WEATHER, CLEAN_WEATHER, free_text=False)
+
+    def plots_from_csv(self) -> DataFrame:
+        """The plot register as delivered, from the CSV copy that a load leaves."""
+        return self._copy(REGISTER, PLOTS)
+
+    def write_copy(self, name: str, rows: DataFrame) -> None:
+        """Replace the CSV copy that reads turn to when a table fails."""
+        write_csv(spread(rows), f"{self.folder}/{name}.csv")
+
+    def _copy(self, name: str, schema: StructType, free_text: bool = True) -> DataFrame:
+        path = f"{self.folder}/{name}.csv"
         require_complete(self.spark, path)
-        return read_csv(self.spark, path, ENRICHED_CYCLES)
+        return read_csv(self.spark, path, schema, free_text)

@@ -1,5 +1,7 @@
 """Building small DataFrames and looking into results and plans."""
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
@@ -40,3 +42,8 @@ def final_plan(frame: DataFrame) -> str:
     """The physical plan as adaptive execution ran it."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def contents(folder: Path) -> dict[Path, bytes]:
+    """Every file below the folder, to show that nothing was written."""
+    return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}

@@ -7,11 +7,11 @@ import pytest
 
 from sillon.errors import MissingDataError
 from sillon.execution import small_frame
-from sillon.models import prices
+from sillon.models import price_curve, prices
 from sillon.models.price_curve import CurveSettings, fit_curve
 from sillon.plans.modelling import prices as jobs
 from tests.comparison import STATEMENTS, assert_same_table, run_sql
-from tests.helpers import rows_of
+from tests.helpers import contents, rows_of
 
 FIRST_SUNDAY = date(2022, 1, 2)
 DAYS = 7.0 * np.arange(182)
@@ -95,10 +95,38 @@ def test_every_market_series_is_forecast(spark, odd_dir):
 
 def test_series_join_the_history_to_the_stored_forecast(spark, odd_dir, tmp_path):
     with pytest.raises(MissingDataError):
-        jobs.stored_forecasts(spark, str(tmp_path))
+        jobs.forecast_lookup(spark, str(tmp_path))
+    with pytest.raises(MissingDataError):
+        jobs.price_history_with_forecast(spark, odd_dir, str(tmp_path))
+    jobs.price_forecast(spark, odd_dir, str(tmp_path))
+    stored = contents(tmp_path)
     series = jobs.price_history_with_forecast(spark, odd_dir, str(tmp_path))
     past = series.where("nature = 'historique'").select("culture", "semaine", "prix")
     assert_same_table(past.toArrow(), run_sql(STATEMENTS["crop_price_history"], odd_dir))
     future = rows_of(series.where("nature = 'prevision' AND culture = 'Tomate'").drop("nature"))
-    assert future == rows_of(jobs.forecast_lookup(spark, odd_dir, crop="Tomate"))
+    assert future == rows_of(jobs.forecast_lookup(spark, str(tmp_path), crop="Tomate"))
     assert len(future) == 26 and all(price.is_integer() for row in future for price in row[2:])
+    assert contents(tmp_path) == stored
+
+
+def test_a_higher_level_widens_the_band_around_the_same_curve(spark, sample_dir):
+    bands = jobs.price_bands(spark, sample_dir, horizon=30).toPandas()
+    both = bands.merge(jobs.price_forecast(spark, sample_dir).toPandas(), on=["culture", "semaine"])
+    assert set(bands.groupby("culture").futur.sum()) == {30} and len(both) == 26 * bands.culture.nunique()
+    np.testing.assert_allclose(both.prix_ajuste, both.prix_predit)
+    assert (both.prix_min_x <= both.prix_min_y).all() and (both.prix_max_x >= both.prix_max_y).all()
+    assert bands.hors_bande.isna().equals(bands.futur)
+    past = bands[~bands.futur].groupby("culture").filter(lambda weeks: len(weeks) >= 104)
+    assert 0.005 < past.hors_bande.mean() < 0.25
+
+
+def test_the_backtest_of_the_sample_markets_beats_the_last_price(spark, sample_dir):
+    scores = jobs.forecast_backtest(spark, sample_dir).toPandas()
+    assert scores.mape_pct.mean() < min(10, scores.mape_naif_pct.mean())
+    assert 0.5 < scores.couverture.mean() < 0.98
+
+
+def test_a_curve_that_does_not_converge_is_reported(monkeypatch):
+    monkeypatch.setattr(price_curve, "_MAX_STEPS", 1)
+    with pytest.warns(RuntimeWarning, match="not converged"):
+        fit_curve(DAYS, noisy(6), DAYS, CurveSettings())
