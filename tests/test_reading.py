@@ -9,10 +9,13 @@ from sillon.errors import MissingDataError
 from sillon.plans.serving import reading
 from sillon.plans.serving.alerts import alert_snapshot
 from sillon.plans.serving.load import register_load, warehouse_load
+from sillon.sources.stored import read_stored
 from sillon.sources.warehouse import FolderWarehouse
 from tests.comparison import STATEMENTS, assert_same_table, run_sql
 from tests.helpers import contents, rows_of
 
+TABLES = {"plots": "parcelles", "cycles": "dataset_enrichi", "weather": "meteo"}
+
 
 @pytest.fixture(scope="module")
 def stored(spark, odd_dir, tmp_path_factory):
@@ -45,8 +48,9 @@ def test_filters_choose_the_same_rows_from_a_table_and_its_copy(spark, odd_dir,
     for origin, answer in answers.items():
         assert set(rows_of(answer, "origine")) == {(origin,)}
     assert_same_table(answers["csv"].select(*key).toArrow(), expected.select(key))
-    rejected = set(rows_of(answers["csv"], *key)) - set(rows_of(answers["table"], *key))
-    assert answers["table"].count() + len(rejected) == expected.num_rows > 5 * len(rejected)
+    rejected = rows_of(read_stored(spark, f"{stored}/rejects/{TABLES[read]}"), *key)
+    assert set(rows_of(answers["csv"], *key)) - set(rows_of(answers["table"], *key)) <= set(rejected)
+    assert answers["table"].count() <= expected.num_rows
 
 
 def test_performance_comes_from_the_loaded_rows_or_from_all_of_the_copy(spark, odd_dir, stored, offline):

@@ -95,7 +95,9 @@ def test_report(spark, farm, name):
 
 def test_plot_profile(spark, farm):
     profiles = PLANS["plot_profile"](spark, farm).drop("risque_moy")
-    assert_rows(rows_of(profiles), [("A", 4.5, math.sqrt(4.5), 850_000, 0, 1, "Maïs"), ("B", 20, 0, 0, 0, 0, "Fonio")])
+    # Untested nutrients count in full, so the fertility is 0.25 + 0.65 + 0.1 * 3.3 / 4.5.
+    farmed = ("A", 4.5, math.sqrt(4.5), 850_000, 0.9733, 1, "Maïs")
+    assert_rows(rows_of(profiles), [farmed, ("B", 20, 0, 0, 0, 0, "Fonio")])
 
 
 def test_scenario_validation(spark, farm):
