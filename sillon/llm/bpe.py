@@ -37,17 +37,26 @@ class Chunking:
             raise ValueError("size must be at least 1 and overlap at least 0")
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, chunking: Chunking = Chunking()) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, chunking: Chunking = Chunking(), round_trip: bool = False
+) -> DataFrame:
     """Add ``token_ids``: the ids of each whole text, without special tokens and whatever the chunking.
 
+    With ``round_trip`` the same pass also adds what :func:`decode` would, which saves a second Python worker.
+
     Null and empty texts have no ids, and bytes that are not UTF-8 count as U+FFFD. Rows are encoded one by one, so
     ids of documents may be null or repeat, and an empty table gives an empty one.
     """
     text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
     is_long = F.coalesce(F.octet_length("text") > chunking.size + chunking.overlap, F.lit(False))
+    schema = "token_ids array<int>, decoded binary" if round_trip else "token_ids array<int>"
+
+    def kernel(texts: pa.Array, chunks: pa.Array) -> Columns:
+        ids = _encode(vocabulary, texts, chunks)
+        return {"token_ids": ids, "decoded": vocabulary.decode(ids) if round_trip else None}
 
     def encoded(frame: DataFrame, chunks: Column) -> DataFrame:
-        return add_columns(frame, partial(_encode, vocabulary), "token_ids array<int>", texts=text, chunks=chunks)
+        return add_columns(frame, kernel, schema, texts=text, chunks=chunks)
 
     long = docs.where(is_long)
     proposals = _pre_tokenise_chunks(long.select(text.alias("text")), chunking)
@@ -61,7 +70,7 @@ def decode(frame: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     It is null where the list is null or holds a null or unknown id.
     """
-    return add_columns(frame, partial(_decode, vocabulary), "decoded binary", ids=F.col("token_ids"))
+    return add_columns(frame, lambda ids: {"decoded": vocabulary.decode(ids)}, "decoded binary", ids=F.col("token_ids"))
 
 
 def _pre_tokenise_chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
@@ -104,7 +113,7 @@ def _stitch(text: str, chunks: list[np.ndarray]) -> np.ndarray:
     return np.concatenate(parts)
 
 
-def _encode(vocabulary: Vocabulary, texts: pa.Array, chunks: pa.Array) -> Columns:
+def _encode(vocabulary: Vocabulary, texts: pa.Array, chunks: pa.Array) -> pa.ListArray:
     boundaries, characters = [np.zeros(1, np.int64)], 0
     for text, proposed in zip(texts.to_pylist(), chunks):
         if proposed.is_valid:
@@ -119,8 +128,4 @@ def _encode(vocabulary: Vocabulary, texts: pa.Array, chunks: pa.Array) -> Column
     pieces = arrays.pack_bytes(data, byte_of_character[np.concatenate(boundaries)])
     ids, piece_offsets = arrays.unpack_lists(vocabulary.encode(pieces))
     first_piece = arrays.offsets_of(np.array([len(ends) for ends in boundaries[1:]]))
-    return {"token_ids": arrays.pack_lists(ids, piece_offsets[first_piece])}
-
-
-def _decode(vocabulary: Vocabulary, ids: pa.Array) -> Columns:
-    return {"decoded": vocabulary.decode(ids)}
+    return arrays.pack_lists(ids, piece_offsets[first_piece])

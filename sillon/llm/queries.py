@@ -60,8 +60,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The number and the digest of each document's byte-level BPE ids, and the digest of what they decode to."""
     vocabulary = Vocabulary.from_rank_file(tokenizer_path(RANK_FILE, tokenizer_dir))
-    encoded = bpe.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return bpe.encode(docs, vocabulary, round_trip=True).select(
         "doc_id",
         _count("token_ids").alias("n_tokens"),
         _sha256(F.array_join(F.col("token_ids").cast("array<string>"), ",")).alias("ids_sha256"),
