@@ -52,8 +52,8 @@ def matches(text: Column, kind: str) -> Column:
             ),
         )
 
-    pattern = _PATTERNS[kind]
-    parts = F.struct(F.split(text, pattern).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), 0).alias("values"))
+    pattern = F.lit(_PATTERNS[kind])
+    parts = F.struct(F.split(text, pattern).alias("gaps"), F.regexp_extract_all(text, pattern, 0).alias("values"))
     # As the argument of a lambda the parts are computed once per text, and not once per match.
     located = F.get(F.transform(F.array(parts), locate), 0)
     return F.filter(located, lambda match: _is_valid(kind, match["value"]))
@@ -61,7 +61,8 @@ def matches(text: Column, kind: str) -> Column:
 
 def _running_totals(numbers: Column) -> Column:
     """Prefix sums by doubling the stride. Appending to an array would take quadratic time."""
-    strides = F.transform(F.sequence(F.lit(0), F.floor(F.log2(F.size(numbers) + 1))), lambda step: (2**step).cast("int"))
+    steps = F.sequence(F.lit(0), F.floor(F.log2(F.size(numbers) + 1)))
+    strides = F.transform(steps, lambda step: (2**step).cast("int"))
 
     def widen(sums: Column, stride: Column) -> Column:
         return F.transform(sums, lambda total, at: total + F.coalesce(F.get(sums, at - stride), F.lit(0)))
@@ -81,4 +82,5 @@ def _is_valid(kind: str, value: Column) -> Column:
 
 def _passes_luhn(digits: Column) -> Column:
     weighted = F.transform(F.split(F.reverse(digits), ""), lambda digit, at: digit.cast("int") * (1 + at % 2))
-    return F.aggregate(weighted, F.lit(0), lambda total, term: total + term - F.when(term > 9, 9).otherwise(0)) % 10 == 0
+    checksum = F.aggregate(weighted, F.lit(0), lambda total, term: total + term - F.when(term > 9, 9).otherwise(0))
+    return checksum % 10 == 0

@@ -103,7 +103,8 @@ class _RareWordIndex:
         for number, template in enumerate(templates):
             phrases = Words.of(pa.array([template.text, *template.required]))
             words, *required = arrays.pack_lists(phrases.look_up(vocabulary), phrases.offsets).to_pylist()
-            evidence, count, slack = (NAME, 1, 0) if number < len(rules.names) else (NOTICE, rules.rare_words, rules.slack)
+            is_name = number < len(rules.names)
+            evidence, count, slack = (NAME, 1, 0) if is_name else (NOTICE, rules.rare_words, rules.slack)
             rare = sorted(set(words), key=lambda word: (-idf[word], word))[:count]
             self.entries.append(_Entry(template.label, evidence, words, required, min(2, len(rare)), slack))
             for position, word in enumerate(words):

@@ -58,7 +58,7 @@ def hash_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
 
 
 def drop_frequent_lines(docs: DataFrame, lines: DataFrame, index: LineRuns) -> DataFrame:
-    """The result of :func:`dedup_lines` for some documents and their :func:`hash_lines`, by all that the index knows."""
+    """The result of :func:`dedup_lines` for some documents and their :func:`hash_lines`, by what the index knows."""
     frequent = attach(lines, index.frequent_lines(), ["hash"], "inner")
     lost = frequent.where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
     losses = keep_result(lost.groupBy("doc_id", "version").agg(F.flatten(F.collect_set("numbers")).alias("numbers")))

@@ -96,7 +96,8 @@ def stored_tokens(
     folder = output_dir or scratch_folder(spark)
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     write_tokens(docs, folder, tokenizer_path(WORD_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)
-    checked = add_columns(read_tokens(spark, folder), _checksums, "n_tokens long, ids_crc32 long", ids=F.col("token_ids"))
+    stored = read_tokens(spark, folder)
+    checked = add_columns(stored, _checksums, "n_tokens long, ids_crc32 long", ids=F.col("token_ids"))
     return checked.select("doc_id", "start", "n_tokens", "ids_crc32")
 
 

@@ -54,7 +54,8 @@ class Segments:
 
     def where(self, chosen: np.ndarray) -> Self:
         """Some of the segments."""
-        return replace(self, **{name: getattr(self, name)[chosen] for name in ("texts", "starts", "windows", "anchors")})
+        columns = ("texts", "starts", "windows", "anchors")
+        return replace(self, **{name: getattr(self, name)[chosen] for name in columns})
 
     def bodies(self) -> list[bytes]:
         """The bytes of each segment, from the start of its first window to the end of its last."""

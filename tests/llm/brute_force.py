@@ -115,7 +115,7 @@ def license_names(docs: list[Doc]) -> Iterator[tuple]:
     names = {(b"mit", b"license"): "mit", (b"apache", b"license"): "apache", (b"general", b"public", b"license"): "gpl"}
     for doc_id, text in docs:
         words = words_of(text)
-        found = {at: label for name, label in names.items() for at in range(len(words)) if words[at : at + len(name)] == name}
+        found = {at: names[name] for name in names for at in range(len(words)) if words[at : at + len(name)] == name}
         labels = ",".join(sorted(set(found.values())))
         yield doc_id, len(words), len(found), min(found, default=None), max(found, default=None), labels
 
@@ -146,9 +146,10 @@ def personal_data_spans(docs: list[Doc]) -> Iterator[tuple]:
         return kind == "email" or 8 <= len(digits) <= 15
 
     for doc_id, text in docs:
+        found = {kind: re.finditer(pattern, text or "") for kind, pattern in PLAIN_PATTERNS.items()}
         spans = [
-            [f"{kind}:{match.start()}:{match.end()}" for match in re.finditer(pattern, text or "") if is_valid(kind, match[0])]
-            for kind, pattern in PLAIN_PATTERNS.items()
+            [f"{kind}:{match.start()}:{match.end()}" for match in matches if is_valid(kind, match[0])]
+            for kind, matches in found.items()
         ]
         yield doc_id, *map(len, spans), digest(",".join(span for own in spans for span in own))
 

@@ -22,7 +22,7 @@ def embeddings(spark, rows):
 def clustered(sizes, spreads, width):
     """Groups of noisy copies of random vectors, at random lengths and under shuffled ids."""
     dice = np.random.default_rng(17)
-    groups = [dice.normal(size=width) + spread * dice.normal(size=(size, width)) for size, spread in zip(sizes, spreads)]
+    groups = [dice.normal(size=width) + dice.normal(0, spread, (size, width)) for size, spread in zip(sizes, spreads)]
     vectors = np.vstack(groups) * dice.choice([0.5, 4], (sum(sizes), 1))
     return list(zip(dice.permutation(len(vectors)).tolist(), vectors.tolist()))
 

@@ -9,7 +9,7 @@ from sillon.execution import small_frame
 from sillon.llm import personal_data
 from sillon.llm.identifiers import KINDS
 from sillon.llm.personal_data import find_personal_data
-from tests.helpers import by_key, final_plan, rows_of
+from tests.helpers import final_plan, rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import documents, in_order, odd_rows
 
@@ -22,7 +22,8 @@ FRAGMENTS = (
 def discovered(spark, texts, **options):
     """The spans beyond the checked ones, as their text, kind and round."""
     rows = rows_of(find_personal_data(documents(spark, enumerate(texts)), **options), "doc_id", "text", "pii_spans")
-    return [(text[span.start : span.end], span.kind, span.round) for _, text, spans in rows for span in spans if span.round]
+    found = [(text[span.start : span.end], span.kind, span.round) for _, text, spans in rows for span in spans]
+    return [span for span in found if span[-1] > 0]
 
 
 def test_checked_spans_are_those_of_the_plain_patterns(spark):
@@ -34,15 +35,16 @@ def test_checked_spans_are_those_of_the_plain_patterns(spark):
     for doc_id, spans in rows_of(result, "doc_id", "pii_spans"):
         checked = [span for span in spans if span.round == 0]
         labels = ",".join(f"{span.kind}:{span.start}:{span.end}" for span in checked)
-        found.append((doc_id, *(sum(span.kind == kind for span in checked) for kind in KINDS), brute_force.digest(labels)))
+        counts = (sum(span.kind == kind for span in checked) for kind in KINDS)
+        found.append((doc_id, *counts, brute_force.digest(labels)))
     assert in_order(found) == in_order(brute_force.personal_data_spans(docs))
     assert "Python" not in final_plan(result)
 
 
 def test_very_long_runs_and_very_many_matches(spark):
     runs = ["1 " * 100_000, "a" * 200_000 + "@", "a@" + "b." * 100_000 + "c", "1" * 200_000, "10.0.0.1, " * 20_000]
-    result = by_key(find_personal_data(documents(spark, enumerate(runs))).selectExpr("doc_id", "size(pii_spans) n"), "doc_id")
-    assert [result[number].n for number in range(len(runs))] == [0, 0, 1, 0, 20_000]
+    sizes = find_personal_data(documents(spark, enumerate(runs))).selectExpr("doc_id", "size(pii_spans) AS size")
+    assert rows_of(sizes) == list(enumerate([0, 0, 1, 0, 20_000]))
 
 
 def test_patterns_discover_identifiers_that_teach_further_patterns(spark, monkeypatch):
