@@ -32,7 +32,8 @@ def test_halves_go_away_from_zero_despite_binary_error(spark):
 
 def test_large_values_are_not_pushed_to_the_next_number(spark):
     values = (2e13, 1000000000000.48, 1000000000000.5, -1000000000000.5, 1e300)
-    assert evaluate(spark, numeric.round_half_up("x", 0), "x double", *values) == [2e13, 1e12, 1e12 + 1, -1e12 - 1, 1e300]
+    rounded = evaluate(spark, numeric.round_half_up("x", 0), "x double", *values)
+    assert rounded == [2e13, 1e12, 1e12 + 1, -1e12 - 1, 1e300]
     assert evaluate(spark, numeric.round_half_up("x", 4), "x double", 5e9) == [5e9]
 
 

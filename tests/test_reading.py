@@ -41,10 +41,13 @@ def offline(spark, stored):
         ("weather", [date(2024, 5, 1), date(2024, 11, 30), 90], "growing_season_weather_of_2024"),
     ],
 )
-def test_filters_choose_the_same_rows_from_a_table_and_its_copy(spark, odd_dir, stored, offline, read, filters, statement):
+def test_filters_choose_alike_from_a_table_and_its_copy(spark, odd_dir, stored, offline, read, filters, statement):
     expected = run_sql(STATEMENTS[statement], odd_dir)
     key = expected.column_names[:2]
-    answers = {"table": getattr(reading, f"served_{read}")(spark, stored, *filters), "csv": getattr(offline, read)(*filters)}
+    answers = {
+        "table": getattr(reading, f"served_{read}")(spark, stored, *filters),
+        "csv": getattr(offline, read)(*filters),
+    }
     for origin, answer in answers.items():
         assert set(rows_of(answer, "origine")) == {(origin,)}
     assert_same_table(answers["csv"].select(*key).toArrow(), expected.select(key))

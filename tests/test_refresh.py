@@ -132,7 +132,8 @@ def test_a_stopped_and_repeated_refresh_equals_a_full_rebuild(spark, odd_dir, tm
 
 def test_a_refresh_computes_only_the_cycles_that_its_arrivals_affect(spark, tmp_path):
     def reading(number, day, rain, arrival=RUN_AT):
-        return {"releve_id": number, "site_id": 1, "jour": date(2024, 5, day), "precipitation_mm": rain, "recu_le": arrival}
+        delivery = {"releve_id": number, "site_id": 1, "recu_le": arrival}
+        return delivery | {"jour": date(2024, 5, day), "precipitation_mm": rain}
 
     def cycle(number, first, last):
         period = {"date_semis": date(2024, 5, first), "date_recolte": date(2024, 5, last)}

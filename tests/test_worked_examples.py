@@ -19,8 +19,9 @@ def reading(number, day, **measures):
 
 def cycle(number, plot, crop, last_day, tonnes):
     inputs = {"engrais_kg_ha": 100, "eau_irrigation_m3_ha": 200, "pesticide_l_ha": 2}
-    period = {"annee": 2024, "saison": LONG_RAINS, "date_semis": date(2024, 5, 1), "date_recolte": date(2024, 5, last_day)}
-    return {"cycle_id": number, "site_id": 1, "parcelle_id": plot, "culture": crop, "rendement_t_ha": tonnes} | period | inputs
+    period = {"date_semis": date(2024, 5, 1), "date_recolte": date(2024, 5, last_day)}
+    names = {"cycle_id": number, "site_id": 1, "parcelle_id": plot, "culture": crop}
+    return names | {"annee": 2024, "saison": LONG_RAINS, "rendement_t_ha": tonnes} | period | inputs
 
 
 @pytest.fixture(scope="module")
