@@ -76,27 +76,34 @@ class Scratch:
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
-        self._tables: list[tuple[DataFrame, str]] = []
+        self._scans: dict[str, DataFrame | None] = {}
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self.release(*(table for table, _ in self._tables))
+        self._drop(list(self._scans))
+
+    def folder(self) -> str:
+        """An unused path, for a table that the caller writes in its own way."""
+        path = scratch_folder(self._spark)
+        self._scans[path] = None
+        return path
 
     def keep(self, frame: DataFrame) -> DataFrame:
         """Compute ``frame`` into a new table and return a scan of it."""
-        path = scratch_folder(self._spark)
+        path = self.folder()
         frame.write.parquet(path)
-        table = self._spark.read.schema(frame.schema).parquet(path)
-        self._tables.append((table, path))
-        return table
-
-    def release(self, *tables: DataFrame) -> None:
-        """Drop tables early. Frames that :meth:`keep` did not return are ignored."""
-        done = {path for table, path in self._tables if any(table is other for other in tables)}
-        self._tables = [(table, path) for table, path in self._tables if path not in done]
-        for path in done:
+        self._scans[path] = scan = self._spark.read.schema(frame.schema).parquet(path)
+        return scan
+
+    def release(self, table: DataFrame) -> None:
+        """Drop a table early. A frame that :meth:`keep` did not return is ignored."""
+        self._drop([path for path, scan in self._scans.items() if scan is table])
+
+    def _drop(self, paths: list[str]) -> None:
+        for path in paths:
+            del self._scans[path]
             file_system, location = files.locate(self._spark, path)
             file_system.delete(location.getParent(), True)
             file_system.cancelDeleteOnExit(location.getParent())
