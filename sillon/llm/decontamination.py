@@ -58,7 +58,7 @@ def find_contamination(
     A larger test set is matched in several passes over the corpus, with the same result.
     """
     marked = docs.withColumns({"item_ids": F.array().cast("array<string>"), "hit_spans": F.array().cast(_SPANS)})
-    steps, stored = Steps(docs.sparkSession), None
+    steps, stored = Steps(docs.sparkSession), docs
     for number, block in enumerate(_item_blocks(items, block_bytes)):
         if number:
             earlier, stored = stored, steps.keep(marked.drop("clean_text"))

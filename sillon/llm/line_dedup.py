@@ -12,7 +12,6 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sillon.execution import scratch_folder
 from sillon.llm.frames import (
     Columns,
     Steps,
@@ -42,7 +41,7 @@ def dedup_lines(docs: DataFrame, rules: LineRules = LineRules(), batches: int =
     spark = docs.sparkSession
     with Steps(spark) as steps:
         lines = steps.keep(hash_lines(docs, rules))
-        index = LineRuns(spark, scratch_folder(spark), rules)
+        index = LineRuns(spark, steps.folder(), rules)
         for batch in range(batches):
             index.add(lines.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch))
         return drop_frequent_lines(docs, lines, index)
