@@ -14,7 +14,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sillon.llm import arrays
 from sillon.llm.frames import Columns, add_columns, map_batches, text_bytes

@@ -1,9 +1,9 @@
 """Finding personal data by bootstrapping from seeds (after Agichtein and Gravano, 2000), in Spark SQL alone.
 
 Addresses and numbers that pass their checks are the seeds. The words just before or after any identifier form
-lexical patterns, and patterns and identifiers form a bipartite graph. Each round scores the patterns by the known
+lexical patterns, and patterns and identifiers form a bipartite graph. Each iteration scores the patterns by the known
 identifiers that they hold; the confident ones make their other identifiers known, which can vouch for more patterns
-in the next round. A discovered identifier is then marked wherever it stands.
+in the next one. A known identifier is then marked wherever it stands.
 """
 
 from dataclasses import dataclass
@@ -18,7 +18,7 @@ from sillon.operators.keyed import attach
 # A phrase has at most two words from 64 characters, so these take some tens of megabytes.
 MAX_BROADCAST_PHRASES = 500_000
 
-_SPANS = "array<struct<kind: string, start: long, end: long, round: int, confidence: double>>"
+_SPANS = "array<struct<kind: string, start: long, end: long, iteration: int, confidence: double>>"
 _ROW = ["doc_id", "version"]
 _PATTERN = ["side", "phrase"]
 
@@ -33,7 +33,7 @@ class Bootstrap:
     is added as a prior. It must reach ``min_confidence``.
     """
 
-    rounds: int = 3
+    iterations: int = 3
     min_support: int = 3
     min_specificity: float = 0.2
     min_confidence: float = 0.5
@@ -41,12 +41,13 @@ class Bootstrap:
 
 
 def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap(), seeds: DataFrame | None = None) -> DataFrame:
-    """Add ``pii_spans``: the ``kind``, ``start``, exclusive ``end`` in code points, ``round`` and ``confidence``.
+    """Add ``pii_spans``: the ``kind``, ``start``, exclusive ``end`` in code points, ``iteration`` and ``confidence``.
 
     Checked e-mail addresses, IP addresses, card numbers and phone numbers come first, in that order of kinds and
-    then by start; they have round 0. The other spans follow by start and never overlap those. They are mentions of
-    the optional ``seeds`` (``value``, ``kind``), such as known customer numbers, in round 1, and of identifiers that
-    patterns discovered, from round 2. An identifier that two kinds claim equally takes the later in the alphabet.
+    then by start; their iteration is 0. The other spans follow by start and never overlap those. Iteration 1 marks
+    further mentions of checked values and of the optional ``seeds`` (``value``, ``kind``), such as known customer
+    numbers; higher ones mark what patterns discovered. If two kinds claim an identifier equally, the later in the
+    alphabet wins.
 
     Null and empty texts have no spans, and texts of any length are read whole. Ids may be null or repeat: copies of
     a text add no support to a pattern. An empty table stays empty.
@@ -119,14 +120,14 @@ def _seeds(mentions: DataFrame, given: DataFrame | None) -> DataFrame:
     seeds = mentions.where(F.col("kind") != CANDIDATE).select("value", "kind")
     if given is not None:
         seeds = seeds.union(given.select(F.col("value").cast("string"), F.col("kind").cast("string")).dropna())
-    certain = {"round": F.lit(1), "confidence": F.lit(1.0)}
+    certain = {"iteration": F.lit(1), "confidence": F.lit(1.0)}
     return seeds.groupBy("value").agg(F.max("kind").alias("kind")).withColumns(certain)
 
 
 def _bootstrap(graph: DataFrame, seeds: DataFrame, settings: Bootstrap, steps: Steps) -> DataFrame:
-    """Every known ``value`` with its ``kind``, its ``confidence`` and the ``round`` that found it."""
+    """Every known ``value`` with its ``kind``, its ``confidence`` and the ``iteration`` that found it."""
     known = steps.keep(seeds)
-    for number in range(settings.rounds):
+    for number in range(settings.iterations):
         votes = attach(graph, known, ["value"], "inner").groupBy(*_PATTERN, "values", "kind")
         # Decimal sums do not depend on the order of the rows, so a retried task scores as the first did.
         weight = F.sum(F.col("confidence").cast("decimal(10, 9)")).alias("weight")
@@ -139,7 +140,7 @@ def _bootstrap(graph: DataFrame, seeds: DataFrame, settings: Bootstrap, steps: S
 
         claims = attach(graph, trusted.select(*_PATTERN, "kind", "confidence"), _PATTERN, "inner")
         best = claims.groupBy("value").agg(F.max(F.struct("confidence", "kind")).alias("claim"))
-        new = best.join(known, "value", "anti").select("value", "claim.*", F.lit(number + 2).alias("round"))
+        new = best.join(known, "value", "anti").select("value", "claim.*", F.lit(number + 2).alias("iteration"))
         if (new := steps.keep(new)).isEmpty():
             break
         known = known.unionByName(new)
@@ -148,9 +149,9 @@ def _bootstrap(graph: DataFrame, seeds: DataFrame, settings: Bootstrap, steps: S
 
 def _spans(mentions: DataFrame, known: DataFrame) -> DataFrame:
     is_checked = F.col("kind") != CANDIDATE
-    checked = mentions.where(is_checked).withColumns({"round": F.lit(0), "confidence": F.lit(1.0)})
+    checked = mentions.where(is_checked).withColumns({"iteration": F.lit(0), "confidence": F.lit(1.0)})
     others = attach(mentions.where(~is_checked).drop("kind"), known, ["value"], "inner")
-    group = F.when(F.col("round") == 0, F.array_position(F.lit(list(KINDS)), F.col("kind"))).otherwise(len(KINDS) + 1)
-    span = F.struct("kind", "start", "end", "round", "confidence").alias("span")
+    group = F.when(F.col("iteration") == 0, F.array_position(F.lit(list(KINDS)), F.col("kind"))).otherwise(len(KINDS) + 1)
+    span = F.struct("kind", "start", "end", "iteration", "confidence").alias("span")
     in_order = F.sort_array(F.collect_list(F.struct(group, "start", span)))["span"]
     return checked.unionByName(others).groupBy(*_ROW).agg(in_order.alias("spans"))

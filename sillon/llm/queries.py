@@ -135,13 +135,13 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checked addresses and numbers of each document by kind, and all its spans, the ``contextual`` ones last."""
 
     def label(span: Column) -> Column:
-        kind = F.when(span["round"] == 0, span["kind"]).otherwise("contextual")
+        kind = F.when(span["iteration"] == 0, span["kind"]).otherwise("contextual")
         return F.concat_ws(":", kind, span["start"], span["end"])
 
     def count(kind: str) -> Column:
         return _count(F.filter(checked, lambda span: span["kind"] == kind)).alias(f"n_{kind}")
 
-    checked = F.filter("pii_spans", lambda span: span["round"] == 0)
+    checked = F.filter("pii_spans", lambda span: span["iteration"] == 0)
     return find_personal_data(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         *map(count, KINDS),

@@ -20,9 +20,9 @@ FRAGMENTS = (
 
 
 def discovered(spark, texts, **options):
-    """The spans beyond the checked ones, as their text, kind and round."""
+    """The spans beyond the checked ones, as their text, kind and iteration."""
     rows = rows_of(find_personal_data(documents(spark, enumerate(texts)), **options), "doc_id", "text", "pii_spans")
-    found = [(text[span.start : span.end], span.kind, span.round) for _, text, spans in rows for span in spans]
+    found = [(text[span.start : span.end], span.kind, span.iteration) for _, text, spans in rows for span in spans]
     return [span for span in found if span[-1] > 0]
 
 
@@ -33,7 +33,7 @@ def test_checked_spans_are_those_of_the_plain_patterns(spark):
     result = find_personal_data(documents(spark, docs))
     found = []
     for doc_id, spans in rows_of(result, "doc_id", "pii_spans"):
-        checked = [span for span in spans if span.round == 0]
+        checked = [span for span in spans if span.iteration == 0]
         labels = ",".join(f"{span.kind}:{span.start}:{span.end}" for span in checked)
         counts = (sum(span.kind == kind for span in checked) for kind in KINDS)
         found.append((doc_id, *counts, brute_force.digest(labels)))
@@ -65,7 +65,8 @@ def test_common_words_and_copies_of_one_text_make_no_pattern(spark):
 
 def test_given_seeds_start_a_kind_of_their_own(spark):
     texts = [f"Member no. AB-{number}00{number}" for number in range(5)]
-    seeds = small_frame(spark, [(text[11:], "member") for text in texts[:4]] + [(None, None)], "value string, kind string")
+    known = [(text[11:], "member") for text in texts[:4]]
+    seeds = small_frame(spark, [*known, (None, None)], "value string, kind string")
     assert discovered(spark, texts, seeds=seeds)[3:] == [("AB-3003", "member", 1), ("AB-4004", "member", 2)]
 
 
