@@ -98,8 +98,8 @@ def _shared_anchors(rows: DataFrame, groups: int, rules: RepeatRules) -> DataFra
     """For the ``key`` of each text, the low 32 bits of the anchors that it has in common with another text."""
     keyed = rows.select(F.xxhash64("digest").alias("key"), "text")
     parcels = map_batches(keyed, partial(_post_anchors, rules, groups), "group long, anchors binary, keys binary")
-    replies = map_groups(parcels, ["group"], _reply, "key long, shared array<int>")
-    return replies.groupBy("key").agg(F.array_distinct(F.flatten(F.collect_set("shared"))).alias("shared"))
+    replies = map_groups(parcels, ["group"], _reply, "key long, anchor int")
+    return replies.groupBy("key").agg(F.collect_set("anchor").alias("shared"))
 
 
 def _by_anchor(anchors: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -133,13 +133,10 @@ def _post_anchors(rules: RepeatRules, groups: int, key: pa.Array, text: pa.Array
 
 
 def _reply(parcels: pa.Table) -> Columns:
-    anchors, keys = (arrays.unpack_bytes(parcels[name].combine_chunks())[0].view(np.int64) for name in ("anchors", "keys"))
-    _, shared = _by_anchor(anchors, keys)
-    shared = shared[np.lexsort((anchors[shared], keys[shared]))]
-    shared = shared[arrays.run_starts(anchors[shared], keys[shared])]
-    starts = np.flatnonzero(arrays.run_starts(keys[shared]))
-    lists = arrays.pack_lists(anchors[shared].astype(np.int32), np.append(starts, len(shared)))
-    return {"key": keys[shared[starts]], "shared": lists}
+    packed = (parcels[name].combine_chunks() for name in ("anchors", "keys"))
+    anchors, keys = (arrays.unpack_bytes(column)[0].view(np.int64) for column in packed)
+    shared = np.sort(_by_anchor(anchors, keys)[1])
+    return {"key": keys[shared], "anchor": anchors[shared].astype(np.int32)}
 
 
 def _is_shared(segments: Segments, shared: pa.Array) -> np.ndarray:
