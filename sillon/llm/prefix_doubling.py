@@ -10,27 +10,35 @@ from pyspark.sql import functions as F
 _DIRECT_BYTES = 16
 
 
-def rank_pairs(strings: DataFrame, bucket: str, identity: Sequence[str], length: int) -> DataFrame:
-    """One row per suffix of at least ``length`` bytes of each ``body``: its ``position``, ``rank`` and ``next_rank``.
+def tied_suffixes(strings: DataFrame, bucket: str, identity: Sequence[str], length: int) -> DataFrame:
+    """The suffixes of each ``body`` that may share their first ``length`` bytes with another one of their ``bucket``.
 
-    Within a ``bucket`` the pairs order the suffixes by their first ``length`` bytes, and are equal only if those are.
-    Each round sorts the pairs to rank them, then pairs every rank with the one at an offset that nearly doubles the
-    bytes covered. The last offset ends exactly at ``length``. ``identity`` tells the strings of a bucket apart. All
-    rounds reuse one partitioning by bucket.
+    Each comes with its ``position``, ``rank`` and ``next_rank``. Within a bucket these pairs order the suffixes by
+    those bytes, and are equal only if the bytes are. ``identity`` tells the strings of a bucket apart.
+
+    A round sorts the pairs to rank them, and pairs every rank with the one at an offset that nearly doubles the bytes
+    covered, until they are ``length``. A suffix leaves as soon as a rank within it is unique (Dementiev et al., 2008).
+    All rounds reuse one partitioning by bucket.
     """
     widths = [length, -(-length // 2)]
     while widths[-1] > _DIRECT_BYTES:
         widths.append(-(-widths[-1] // 2))
     widths.reverse()
 
+    position = F.col("position")
     positions = F.explode(F.sequence(F.lit(0), F.length("body") - widths[0])).alias("position")
     suffixes = strings.where(F.length("body") >= length).select(bucket, *identity, "body", positions)
-    prefix = F.substring("body", F.col("position") + 1, widths[0])
-    pairs, order = suffixes.select(bucket, *identity, "position", prefix.alias("prefix")), ["prefix"]
-    along_string = Window.partitionBy(bucket, *identity).orderBy("position")
+    prefix = F.substring("body", position + 1, widths[0])
+    pairs, order = suffixes.select(bucket, *identity, position, prefix.alias("prefix")), ["prefix"]
+    along_string = Window.partitionBy(bucket, *identity).orderBy(position)
     for width, doubled in pairwise(widths):
-        rank = F.dense_rank().over(Window.partitionBy(bucket).orderBy(*order))
-        ranked = pairs.select(bucket, *identity, "position", rank.alias("rank"))
-        pairs = ranked.withColumn("next_rank", F.lead("rank", doubled - width).over(along_string))
-        pairs, order = pairs.where(F.isnotnull("next_rank")), ["rank", "next_rank"]
+        offset, sorted_pairs = doubled - width, Window.partitionBy(bucket).orderBy(*order)
+        places = F.rank().over(sorted_pairs).alias("first"), F.count("*").over(sorted_pairs).alias("last")
+        ranked = pairs.select(bucket, *identity, position, *places).where(F.col("first") < F.col("last"))
+
+        # If any position on the way has left, the row so many places on is not the one at the offset.
+        next_rank = F.lead("first", offset).over(along_string).alias("next_rank")
+        reached = F.lead(position, offset).over(along_string).alias("reached")
+        paired = ranked.select(bucket, *identity, position, F.col("first").alias("rank"), next_rank, reached)
+        pairs, order = paired.where(F.col("reached") == position + offset).drop("reached"), ["rank", "next_rank"]
     return pairs

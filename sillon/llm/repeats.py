@@ -6,8 +6,8 @@ their first bytes (see :mod:`sillon.llm.segments`), and leave the sort as soon a
 1. Equal texts are reduced to the first. Texts then exchange their anchors, and a suffix whose anchor no other text
    has is unique.
 2. The segments of the shared anchors are shuffled, and equal segments are reduced to that of the first document.
-3. Where a bucket still holds different segments, their suffixes are ranked by prefix doubling up to the threshold.
-   Suffixes with equal ranks repeat the one of the first document.
+3. Where a bucket still holds different segments, their suffixes are ranked by prefix doubling, until they are
+   unique or the threshold is reached. Suffixes with equal ranks repeat the one of the first document.
 
 No step can lose or invent a match: anchors only decide what is compared, and bytes decide what is equal.
 """
@@ -33,7 +33,7 @@ from sillon.llm.frames import (
     map_groups,
     text_bytes,
 )
-from sillon.llm.prefix_doubling import rank_pairs
+from sillon.llm.prefix_doubling import tied_suffixes
 from sillon.llm.segments import SHORTEST_WINDOW, Segments
 from sillon.operators.keyed import attach
 
@@ -171,7 +171,7 @@ def _judge_segments(segments: DataFrame, rules: RepeatRules, steps: Steps) -> Da
 def _repeats_by_rank(segments: DataFrame, rules: RepeatRules) -> DataFrame:
     bucket = Window.partitionBy("anchor")
     contested = segments.withColumn("contested", F.min("owner").over(bucket) < F.max("owner").over(bucket))
-    suffixes = rank_pairs(contested.where("contested"), "anchor", ["name", "owner"], rules.min_bytes)
+    suffixes = tied_suffixes(contested.where("contested"), "anchor", ["name", "owner"], rules.min_bytes)
     equals = Window.partitionBy("anchor", "rank", "next_rank")
     return _masks(suffixes.withColumn("first", F.min("owner").over(equals)))
 

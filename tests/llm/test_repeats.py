@@ -1,6 +1,7 @@
 """Prefix doubling, minimiser segments and the removal of repeated passages against brute force."""
 
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -8,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from sillon.execution import small_frame
-from sillon.llm.prefix_doubling import rank_pairs
+from sillon.llm.prefix_doubling import tied_suffixes
 from sillon.llm.repeats import RepeatRules, remove_repeats
 from sillon.llm.segments import Segments
 from tests.helpers import rows_of
@@ -40,20 +41,25 @@ def test_segments_hold_every_window_once_and_equal_windows_share_an_anchor(texts
         for text, body, anchor in zip(segments.texts, segments.bodies(), segments.anchors)
         for start in range(len(body) - width + 1)
     ]
-    expected = [(row, text[at : at + width].encode()) for row, text in enumerate(texts) for at in range(len(text) - width + 1)]
+    expected = [
+        (row, text[start : start + width].encode())
+        for row, text in enumerate(texts)
+        for start in range(len(text) - width + 1)
+    ]
     assert [window[:2] for window in windows] == expected
     assert len({window[1:] for window in windows}) == len({window[1] for window in windows})
 
 
-def test_rank_pairs_order_suffixes_as_their_prefixes_do(spark):
+def test_rank_pairs_order_all_repeated_suffixes_as_their_prefixes_do(spark):
     dice = random.Random(15)
-    bodies = [bytes(dice.choices([0, 255], [12, 1], k=dice.randint(40, 120))) for _ in range(20)]
+    bodies = [bytes(dice.choices([0, 255], [30, 1], k=dice.randint(40, 120))) for _ in range(20)]
     strings = small_frame(spark, [(0, *row) for row in enumerate(bodies)], "bucket int, id int, body binary")
-    rows = rows_of(rank_pairs(strings, "bucket", ["id"], 50), "rank", "next_rank", "id", "position")
+    rows = rows_of(tied_suffixes(strings, "bucket", ["id"], 50), "rank", "next_rank", "id", "position")
     prefixes = [bodies[number][position : position + 50] for _, _, number, position in rows]
-    assert len(rows) == sum(max(len(body) - 49, 0) for body in bodies)
     assert prefixes == sorted(prefixes)
     assert len(set(prefixes)) == len({row[:2] for row in rows}) == len({(row[:2], p) for row, p in zip(rows, prefixes)})
+    everything = Counter(body[at : at + 50] for body in bodies for at in range(len(body) - 49))
+    assert {everything[prefix] for prefix in everything - Counter(prefixes)} == {1}
 
 
 @pytest.mark.parametrize(
