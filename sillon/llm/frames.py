@@ -95,13 +95,14 @@ def look_up(frame: DataFrame, table: DataFrame, **keys: Column) -> tuple[DataFra
     """Join each row to its row of ``table``, which comes as one struct column, or null if there is none.
 
     ``keys`` gives the expression over ``frame`` for each key column of ``table``. Null keys match each other. The
-    caller drops the struct when done; no column of ``frame`` can clash with it. Adaptive execution broadcasts the
-    table if its measured size allows, and otherwise splits the partitions of hot keys.
+    caller drops the struct when done; no column of ``frame`` can clash with it. Such tables grow with the corpus, so
+    they are never broadcast. A hash join spares sorting the texts, and adaptive execution splits hot keys.
     """
     holder = free_name(frame, "_found")
     found = F.col(holder)
     matches = reduce(and_, (expression.eqNullSafe(found[name]) for name, expression in keys.items()))
-    return frame.join(table.select(F.struct(*table.columns).alias(holder)), matches, "left"), found
+    packed = table.select(F.struct(*table.columns).alias(holder))
+    return frame.join(packed.hint("shuffle_hash"), matches, "left"), found
 
 
 def free_name(frame: DataFrame, name: str) -> str:
