@@ -183,7 +183,7 @@ def _fetch_sets(texts: DataFrame, homes: DataFrame, settings: ChosenPath) -> Dat
         return {"doc_id": doc_id, "shingles": packed, "weight": sizes + _SET_OVERHEAD, "homes": homes}
 
     schema = "doc_id long, shingles binary, weight long, homes array<struct<home: long, centrality: long>>"
-    fetched = map_batches(texts.join(homes, "doc_id"), with_sets, schema)
+    fetched = map_batches(texts.join(homes.hint("shuffle_hash"), "doc_id"), with_sets, schema)
     return fetched.select("doc_id", "shingles", "weight", F.inline("homes")).distinct()
 
 
