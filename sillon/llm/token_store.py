@@ -12,10 +12,7 @@ maximum and a Bloom filter on ``doc_id`` let a reader skip the files, stripes an
 """
 
 import math
-import os
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -23,21 +20,16 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from sillon.llm import arrays
 from sillon.llm.frames import Columns, document_id, map_batches, text_bytes
-from sillon.llm.words import NON_BLANK, Words
+from sillon.llm.word_encoder import WordEncoder
 from sillon.sources.stored import require_complete
 
 MAX_SHARDS = 2**20
 
 _ROWS = "doc_id long, shard int, offset long, token_ids array<int>"
 _SHARDS = "shard int, start long, n_docs long, n_tokens long"
-_REMEMBERED_BYTES = 2**26
-_WORDS_PER_CALL = 256
-# Text that tells whether a tokenizer treats words on their own, and whether it tells capitals apart.
-_PROBE = "A Probe,  for\tword-wise\n\n tokenizers: it's 2024 É é. "
 
 
 @dataclass(frozen=True)
@@ -81,7 +73,7 @@ def write_tokens(
     order = ["doc_id", "digest", "row"]
     keyed = texts.withColumns({"digest": F.xxhash64("text"), "row": F.monotonically_increasing_id()})
     ordered = keyed.repartitionByRange(shards, *order).sortWithinPartitions(*order).select("doc_id", "text")
-    encoder = _ShardEncoder(Path(tokenizer_file).read_text(encoding="utf-8"), end_id)
+    encoder = _ShardEncoder(WordEncoder(Path(tokenizer_file).read_text(encoding="utf-8")), end_id)
     map_batches(ordered, encoder, _ROWS).write.options(**layout.writer_options()).orc(f"{folder}/ids")
 
     # The window runs over one row per shard.
@@ -104,18 +96,13 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class _ShardEncoder:
-    """Encodes the batches of one task in order. Every task, and every retry of one, starts with a fresh copy.
+    """Encodes the batches of one task in order. Every task, and every retry of one, starts with a fresh copy."""
 
-    A tokenizer that drops white space encodes a text as it does its words one by one. Most words repeat, so they are
-    then encoded once and remembered, up to a fixed amount of memory. Other tokenizers are given whole texts.
-    """
-
-    def __init__(self, definition: str, end_id: int) -> None:
-        self._definition, self._end_id, self._written = definition, end_id, 0
-        self._forget()
+    def __init__(self, encoder: WordEncoder, end_id: int) -> None:
+        self._encoder, self._end_id, self._written = encoder, end_id, 0
 
     def __call__(self, doc_id: pa.Array, text: pa.Array) -> Columns:
-        ids, offsets = self._encode_words(text) if self._is_word_wise else self._encode_texts(text)
+        ids, offsets = self._encoder.encode(text)
         ids = np.insert(ids, offsets[1:], self._end_id)
         offsets = offsets + np.arange(len(offsets))
         before, self._written = self._written, self._written + len(ids)
@@ -125,43 +112,3 @@ class _ShardEncoder:
             "offset": before + offsets[:-1],
             "token_ids": arrays.pack_lists(ids, offsets),
         }
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _is_word_wise(self) -> bool:
-        return self._ids(_PROBE) == [number for word in _PROBE.split() for number in self._ids(word)]
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _forget(self) -> None:
-        self._words, self._word_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
-
-    def _encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [np.array(self._ids(text.decode(errors="replace")), np.int32) for text in texts.to_pylist()]
-        return arrays.unpack_lists(pa.array(ids, pa.list_(pa.int32())))
-
-    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
-            self._forget()
-        words, known = Words.of(texts, NON_BLANK, lower=False), len(self._words)
-        encoded = pa.concat_arrays([self._words, words.strings()]).dictionary_encode()
-        self._words = encoded.dictionary
-        calls = range(known, len(self._words), _WORDS_PER_CALL)
-        new_ids = (self._encode_new(self._words[start : start + _WORDS_PER_CALL]) for start in calls)
-        self._word_ids = pa.concat_arrays(chain([self._word_ids], new_ids))
-        ids, word_offsets = arrays.unpack_lists(self._word_ids.take(encoded.indices[known:]))
-        return ids, word_offsets[words.offsets]
-
-    def _encode_new(self, words: pa.Array) -> pa.ListArray:
-        strings = [word.decode(errors="replace") for word in words.to_pylist()]
-        encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return arrays.pack_lists(np.array(encoding.ids, np.int32), offsets)

@@ -11,14 +11,14 @@ import pyarrow.compute as pc
 from sillon.llm import arrays
 
 
-def _word_bytes(pattern: bytes) -> bytes:
+def byte_class(pattern: bytes) -> bytes:
     """A translation table that maps the bytes of a character class to 1 and all others to 0."""
     return bytes(bool(re.fullmatch(pattern, bytes([value]))) for value in range(256))
 
 
 # Runs of ASCII letters, digits and anything beyond ASCII; runs of anything but ASCII white space.
-ALPHANUMERIC = _word_bytes(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
-NON_BLANK = _word_bytes(rb"[^\x20\x09-\x0D]")
+ALPHANUMERIC = byte_class(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
+NON_BLANK = byte_class(rb"[^\x20\x09-\x0D]")
 
 
 @dataclass(frozen=True)

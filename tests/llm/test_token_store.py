@@ -3,19 +3,32 @@
 import random
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 from pyarrow import orc
 from tokenizers import Tokenizer
 
 from sillon.errors import MissingDataError
 from sillon.execution import configured
-from sillon.llm import token_store
+from sillon.llm import arrays, token_store, word_encoder
 from sillon.llm.queries import WORD_TOKENIZER
 from sillon.llm.token_store import OrcLayout, read_tokens, write_tokens
 from tests.helpers import final_plan, rows_of
 from tests.llm.corpora import documents, in_order, odd_rows, prose
 
 
+def test_remembered_words_give_the_ids_of_whole_texts(tokenizer_dir, monkeypatch):
+    monkeypatch.setattr(word_encoder, "_REMEMBERED_BYTES", 20_000)
+    definition, dice = (tokenizer_dir / WORD_TOKENIZER).read_text(), random.Random(20)
+    encoder, tokenizer = word_encoder.WordEncoder(definition), Tokenizer.from_str(definition)
+    parts = [*map(chr, range(0x400)), *["a", "The", "'s", "'LL", " ", "\n", ".", "<", "\u0338", "\u2003", "漢"] * 90]
+    for special in ("", "", "", "<|endoftext|>", "<|ENDOFTEXT|>", ""):
+        texts = ["".join(dice.choices(parts, k=size)) + special for size in range(100)]
+        ids = arrays.pack_lists(*encoder.encode(pa.array(texts).cast(pa.binary())))
+        assert ids.to_pylist() == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoder._is_word_wise
+
+
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_ids_read_back_are_those_of_the_tokenizer_in_order_of_id(spark, tokenizer_dir, tmp_path, name):
     dice = random.Random(10)
@@ -35,7 +48,6 @@ def test_ids_read_back_are_those_of_the_tokenizer_in_order_of_id(spark, tokenize
 
 def test_stripes_are_read_in_parallel_and_skipped_by_id(spark, tokenizer_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(token_store, "MAX_SHARDS", 1)
-    monkeypatch.setattr(token_store, "_REMEMBERED_BYTES", 1000)
     dice, folder = random.Random(11), f"{tmp_path}/store"
     docs = [(2 * number, prose(dice, 100)) for number in range(6000)]
     layout = OrcLayout(stripe_bytes=2**17)
