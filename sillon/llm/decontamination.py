@@ -2,6 +2,10 @@
 
 The normalised items form a generalised suffix automaton. Every document's words are streamed through it where the
 document lies, tracking the longest match that ends at each word, so the corpus is never shuffled.
+
+A test set that is too large for one automaton is cut into blocks, whose automata are built by the tasks that use
+them. A sieve picks the passages of the corpus that may match, and each goes only to the blocks that share a window
+with it. The corpus is then read twice and shuffled once, however many blocks there are.
 """
 
 import math
@@ -12,17 +16,35 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sillon.llm import arrays
-from sillon.llm.frames import Columns, Steps, add_columns, text_bytes
+from sillon.llm.frames import (
+    Columns,
+    Steps,
+    add_columns,
+    keep_result,
+    look_up,
+    map_batches,
+    map_groups,
+    text_bytes,
+    text_digest,
+)
 from sillon.llm.suffix_automaton import SuffixAutomaton
+from sillon.llm.window_sieve import WindowSieve, hashed_windows
 from sillon.llm.words import Words
+from sillon.operators.keyed import attach
 
-_SPANS = "array<struct<start: long, end: long>>"
-_RESULT = f"n_words long, n_hit long, item_ids array<string>, hit_spans {_SPANS}, clean_text binary"
+_HITS = "item_ids array<string>, hit_spans array<struct<start: long, end: long>>"
+_RESULT = f"n_words long, n_hit long, {_HITS}, clean_text binary"
 _NO_WORD = -1
+# A task streams passages of about so many times the size of its block, which pays for building the automaton.
+_PASSAGES_PER_BLOCK = 8
+
+_Spans = list[tuple[int, int]]
 
 
 @dataclass(frozen=True)
@@ -42,7 +64,11 @@ class MatchLimits:
 
 
 def find_contamination(
-    docs: DataFrame, items: DataFrame, limits: MatchLimits = MatchLimits(), block_bytes: int = 2**20
+    docs: DataFrame,
+    items: DataFrame,
+    limits: MatchLimits = MatchLimits(),
+    block_bytes: int = 2**20,
+    sieve_bytes: int = 2**26,
 ) -> DataFrame:
     """Mark the words of each document that lie in a long enough match with a test item (``item_id``, ``text``).
 
@@ -54,18 +80,22 @@ def find_contamination(
     without an id marks its words but is not listed. Rows are judged one by one, so ids of documents may be null or
     repeat. Either table may be empty, and texts of any length are matched whole.
 
-    An automaton holds at most ``block_bytes`` of items, or one larger item; it takes some 150 times that in memory.
-    A larger test set is matched in several passes over the corpus, with the same result.
+    An automaton holds about ``block_bytes`` of items, and takes some 150 times that in memory. A test set within this
+    size is broadcast. Of a larger one only a sieve of at most ``sieve_bytes`` is; a fuller sieve lets more passages
+    through. Neither size changes the result.
     """
-    marked = docs.withColumns({"item_ids": F.array().cast("array<string>"), "hit_spans": F.array().cast(_SPANS)})
-    steps, stored = Steps(docs.sparkSession), docs
-    for number, block in enumerate(_item_blocks(items, block_bytes)):
-        if number:
-            earlier, stored = stored, steps.keep(marked.drop("clean_text"))
-            steps.release(earlier)
-            marked = stored
-        inputs = {"texts": text_bytes(), "item_ids": F.col("item_ids"), "hit_spans": F.col("hit_spans")}
-        marked = add_columns(marked, partial(_mark, _ItemMatcher(block, limits)), _RESULT, **inputs)
+    items = items.select(F.col("item_id").cast("string"), text_bytes().alias("text"))
+    item_size = F.length("text") + F.coalesce(F.octet_length("item_id"), F.lit(0)) + 1
+    (size,) = items.agg(F.coalesce(F.sum(item_size), F.lit(0))).first()
+    if size <= block_bytes:
+        matcher = _ItemMatcher(items.toArrow(), limits)
+        marked = add_columns(docs, partial(_match_and_cut, matcher), _RESULT, texts=text_bytes())
+    else:
+        block = F.pmod(F.xxhash64("item_id", "text"), F.lit(math.ceil(size / block_bytes)))
+        hits = _hits_by_block(docs, items.distinct().withColumn("block", block), limits, block_bytes, sieve_bytes)
+        joined, found = look_up(docs, hits, digest=text_digest())
+        inputs = {"texts": text_bytes(), "item_ids": found["item_ids"], "hit_spans": found["hit_spans"]}
+        marked = add_columns(joined, _cut_known_hits, _RESULT, **inputs).drop(found)
     return marked.withColumn("clean_text", F.coalesce(F.col("clean_text").cast("string"), "text"))
 
 
@@ -78,23 +108,80 @@ def decontaminate(
     return kept.select(F.col("row").withField("text", F.col("clean_text")).alias("row")).select("row.*")
 
 
-def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
-    """The items in blocks of bounded size, fetched one partition at a time. There is always a first block."""
-    block, size = [], 0
-    for item_id, text in items.select(F.col("item_id").cast("string"), text_bytes()).distinct().toLocalIterator():
-        if block and size + len(text) > block_bytes:
-            yield block
-            block, size = [], 0
-        block.append((item_id, bytes(text)))
-        size += len(text) + 1
-    yield block
+def _hits_by_block(
+    docs: DataFrame, items: DataFrame, limits: MatchLimits, block_bytes: int, sieve_bytes: int
+) -> DataFrame:
+    """The ``item_ids`` and unmerged ``hit_spans`` of each text ``digest`` that matches the items of any ``block``."""
+    with Steps(docs.sparkSession) as steps:
+        items = steps.keep(items)
+        windows = map_batches(items.drop("item_id"), partial(_item_windows, limits), "block long, size int, hash long")
+        windows = steps.keep(windows.distinct())
+        sieve = docs.sparkSession.sparkContext.broadcast(WindowSieve.of(windows, sieve_bytes))
+
+        texts = docs.select(text_digest().alias("digest"), text_bytes().alias("text"))
+        places = map_batches(texts, partial(_sift, sieve), "digest binary, first_word long, text binary")
+        places = steps.keep(places.distinct().withColumn("passage", text_digest()))
+        passages = steps.keep(places.select("passage", "text").distinct())
+        probes = map_batches(passages, partial(_passage_windows, sieve), "passage binary, hash long").distinct()
+        routes = attach(probes, windows, ["hash"], "inner").select("passage", "block").distinct()
+        visits = steps.keep(routes.join(passages, "passage"))
+        sieve.unpersist()
+
+        groups = _deal(visits, items, _PASSAGES_PER_BLOCK * block_bytes)
+        matched = map_groups(groups, ["block", "part"], partial(_match_block, limits), f"passage binary, {_HITS}")
+        hits = attach(places.drop("text"), matched, ["passage"], "inner").groupBy("digest")
+        item_ids = F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids"))))
+        spans = F.flatten(F.collect_set(F.transform("hit_spans", _within_text)))
+        return keep_result(hits.agg(item_ids.alias("item_ids"), spans.alias("hit_spans")))
+
+
+def _within_text(span: Column) -> Column:
+    return F.struct(*((span[bound] + F.col("first_word")).alias(bound) for bound in ("start", "end")))
+
+
+def _deal(visits: DataFrame, items: DataFrame, part_bytes: int) -> DataFrame:
+    """Split the passages that visit a block into parts of about ``part_bytes``, and give each part its items."""
+    parts = visits.groupBy("block").agg(F.ceil(F.sum(F.length("text")) / part_bytes).alias("parts"))
+    own_part, all_parts = F.pmod(F.xxhash64("passage"), "parts"), F.sequence(F.lit(0), F.col("parts") - 1)
+    passages = attach(visits, parts, ["block"], "inner").withColumn("part", own_part)
+    copies = attach(items, parts, ["block"], "inner").withColumn("part", F.explode(all_parts))
+    return passages.unionByName(copies, allowMissingColumns=True).drop("parts")
+
+
+def _item_windows(limits: MatchLimits, block: pa.Array, text: pa.Array) -> Columns:
+    """The shortest matches that count. Every longer match is a chain of them."""
+    words = Words.of(text)
+    item, wanted = arrays.row_of(words.offsets), np.array([limits.shortest_match(count) for count in words.counts()])
+    found = [np.empty((2, 0), np.int64)]
+    for size, first, hashes in hashed_windows(words, set(wanted.tolist())):
+        found.append(np.stack([item[first], hashes])[:, wanted[item[first]] == size])
+    owners, hashes = np.concatenate(found, axis=1)
+    return {"block": block.take(owners), "size": wanted[owners], "hash": hashes}
+
+
+def _sift(sieve: Broadcast, digest: pa.Array, text: pa.Array) -> Columns:
+    owners, first_words, passages = sieve.value.passages(Words.of(text))
+    return {"digest": digest.take(owners), "first_word": first_words, "text": passages}
+
+
+def _passage_windows(sieve: Broadcast, passage: pa.Array, text: pa.Array) -> Columns:
+    words = Words.of(text)
+    first, _, hashes = sieve.value.windows(words)
+    return {"passage": passage.take(arrays.row_of(words.offsets)[first]), "hash": hashes}
+
+
+def _match_block(limits: MatchLimits, group: pa.Table) -> Columns:
+    is_item = pc.field("passage").is_null()
+    matcher, passages = _ItemMatcher(group.filter(is_item), limits), group.filter(~is_item)
+    item_ids, spans = matcher.hits(Words.of(passages["text"].combine_chunks()))
+    return {"passage": passages["passage"].combine_chunks(), "item_ids": item_ids, "hit_spans": spans}
 
 
 class _ItemMatcher:
     """The automaton of a block of items, and for each state the matches that count when it is reached."""
 
-    def __init__(self, items: list[tuple[str | None, bytes]], limits: MatchLimits) -> None:
-        words = Words.of(pa.array([text for _, text in items], pa.binary()))
+    def __init__(self, items: pa.Table, limits: MatchLimits) -> None:
+        words = Words.of(items["text"].combine_chunks())
         encoded = words.strings().dictionary_encode()
         sequences = arrays.pack_lists(encoded.indices, words.offsets).to_pylist()
         self.vocabulary = encoded.dictionary
@@ -103,7 +190,7 @@ class _ItemMatcher:
         # The extra last entry is that of words outside the vocabulary.
         self.shortest_ending_in = np.full(len(self.vocabulary) + 1, limits.window + 1)
         holders: dict[int, dict[int, set]] = defaultdict(lambda: defaultdict(set))
-        for (item_id, _), sequence in zip(items, sequences):
+        for item_id, sequence in zip(items["item_id"].to_pylist(), sequences):
             size = limits.shortest_match(len(sequence))
             np.minimum.at(self.shortest_ending_in, sequence[size - 1 :], size)
             for state in automaton.windows(sequence, size):
@@ -115,7 +202,16 @@ class _ItemMatcher:
             own = tuple((size, frozenset(ids)) for size, ids in holders.get(state, {}).items())
             self.windows[state] = own + self.windows[automaton.link[state]]
 
-    def matches(self, words: Words) -> Iterator[tuple[int, int, int, frozenset]]:
+    def hits(self, words: Words) -> tuple[list[list[str]], list[_Spans]]:
+        """For each text, the sorted ids of the items that match it, and the maximal ranges of its matched words."""
+        first_word = words.offsets[:-1].tolist()
+        holders, spans = [set() for _ in first_word], [[] for _ in first_word]
+        for text, start, end, item_ids in self._matches(words):
+            holders[text].add(item_ids)
+            spans[text].append((start - first_word[text], end - first_word[text]))
+        return [sorted(set().union(*own) - {None}) for own in holders], list(map(_merged, spans))
+
+    def _matches(self, words: Words) -> Iterator[tuple[int, int, int, frozenset]]:
         """Text number, first word, end and items of each match that counts. Words are numbered across the batch."""
         tokens = words.look_up(self.vocabulary)
         for text, start, end in self._promising_runs(tokens, words.offsets):
@@ -138,27 +234,30 @@ class _ItemMatcher:
         return zip(texts.tolist(), bounds[chosen].tolist(), bounds[chosen + 1].tolist())
 
 
-def _mark(matcher: _ItemMatcher, texts: pa.Array, item_ids: pa.Array, hit_spans: pa.Array) -> Columns:
-    """Add one block's matches to those that earlier blocks found."""
+def _merged(spans: _Spans) -> _Spans:
+    if not spans:
+        return []
+    starts, ends = arrays.merge_spans(*np.array(spans).T)
+    return list(zip(starts.tolist(), ends.tolist()))
+
+
+def _match_and_cut(matcher: _ItemMatcher, texts: pa.Array) -> Columns:
     words = Words.of(texts)
-    first_word = words.offsets.tolist()
-    spans = [[(span["start"], span["end"]) for span in earlier] for earlier in hit_spans.to_pylist()]
-    found = [{frozenset(earlier)} for earlier in item_ids.to_pylist()]
-    for text, start, end, holders in matcher.matches(words):
-        spans[text].append((start - first_word[text], end - first_word[text]))
-        found[text].add(holders)
+    return _cut(texts, words, *matcher.hits(words))
+
+
+def _cut_known_hits(texts: pa.Array, item_ids: pa.Array, hit_spans: pa.Array) -> Columns:
+    spans = [_merged([(span["start"], span["end"]) for span in own or ()]) for own in hit_spans.to_pylist()]
+    return _cut(texts, Words.of(texts), [own or [] for own in item_ids.to_pylist()], spans)
+
 
+def _cut(texts: pa.Array, words: Words, item_ids: list[list[str]], spans: list[_Spans]) -> Columns:
+    """Texts without a hit come back as null, which saves sending them."""
     hits, cleaned = np.zeros(len(texts), np.int64), [None] * len(texts)
     for text in (number for number, own in enumerate(spans) if own):
-        starts, ends = arrays.merge_spans(*np.array(spans[text]).T)
-        spans[text], hits[text] = list(zip(starts.tolist(), ends.tolist())), (ends - starts).sum()
+        starts, ends = np.array(spans[text]).T + words.offsets[text]
         content, origin = texts[text].as_py(), words.text_offsets[text]
-        cuts, resumes = words.starts[first_word[text] + starts], words.ends[first_word[text] + ends - 1]
-        cleaned[text] = b"\n".join(content[a:b] for a, b in zip([0, *resumes - origin], [*cuts - origin, None]))
-    return {
-        "n_words": words.counts(),
-        "n_hit": hits,
-        "item_ids": [sorted(set().union(*holders) - {None}) for holders in found],
-        "hit_spans": spans,
-        "clean_text": cleaned,
-    }
+        cuts, resumes = words.starts[starts] - origin, words.ends[ends - 1] - origin
+        hits[text] = (ends - starts).sum()
+        cleaned[text] = b"\n".join(content[start:end] for start, end in zip([0, *resumes], [*cuts, None]))
+    return {"n_words": words.counts(), "n_hit": hits, "item_ids": item_ids, "hit_spans": spans, "clean_text": cleaned}

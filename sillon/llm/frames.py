@@ -46,6 +46,11 @@ def text_bytes() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
 
 
+def text_digest() -> Column:
+    """The SHA-256 of :func:`text_bytes`, which names a text whatever the ids of its rows."""
+    return F.unhex(F.sha2(text_bytes(), 256))
+
+
 def add_columns(frame: DataFrame, kernel: Callable[..., Columns], schema: str, **inputs: Column) -> DataFrame:
     """Add the columns that ``kernel`` computes, row for row, from batches of the named inputs.
 
