@@ -32,6 +32,7 @@ from sillon.llm.frames import (
     map_batches,
     map_groups,
     text_bytes,
+    text_digest,
 )
 from sillon.llm.prefix_doubling import tied_suffixes
 from sillon.llm.segments import SHORTEST_WINDOW, Segments
@@ -70,19 +71,19 @@ def remove_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataF
     from each other, and rows without an id come after all others. An empty table stays empty.
     """
     turn = F.coalesce(document_id(), F.lit(_LAST_ID))
-    rows = docs.select(turn.alias("owner"), _text_digest().alias("digest"), text_bytes().alias("text"))
+    rows = docs.select(turn.alias("owner"), text_digest().alias("digest"), text_bytes().alias("text"))
     with Steps(docs.sparkSession) as steps:
         texts = steps.keep(rows.groupBy("digest", F.length("text").alias("size")).agg(F.min("owner").alias("owner")))
         (text_size,) = texts.agg(F.coalesce(F.sum("size"), F.lit(0))).first()
         shared = _shared_anchors(rows, text_size // rules.exchange_bytes + 1, rules)
         texts = steps.keep(texts.join(shared, F.xxhash64("digest") == F.col("key"), "left").drop("key", "size"))
 
-        originals = rows.join(texts.where(F.isnotnull("shared")), ["digest", "owner"]).drop("digest")
-        segments = map_batches(originals, partial(_cut, rules), "anchor long, body binary, owner long")
+        originals = rows.join(texts.where(F.isnotnull("shared")), ["digest", "owner"])
+        segments = map_batches(originals.drop("digest"), partial(_cut, rules), "anchor long, body binary, owner long")
         segments = steps.keep(segments.groupBy("anchor", "body").agg(F.min("owner").alias("owner")))
-        verdicts = keep_result(texts.join(_judge_segments(segments, rules, steps), "owner", "left"))
+        verdicts = keep_result(_verdicts(texts, originals, _judge_segments(segments, rules, steps), rules, steps))
 
-    joined, verdict = look_up(docs, verdicts, digest=_text_digest())
+    joined, verdict = look_up(docs, verdicts, digest=text_digest())
     # A later copy of a whole text loses every window, and has no need of the verdicts on its segments.
     is_copy = turn != verdict["owner"]
     inputs = {name: F.when(~is_copy, verdict[name]) for name in ("shared", "names", "repeated")}
@@ -90,10 +91,6 @@ def remove_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataF
     return cleaned.drop(verdict)
 
 
-def _text_digest() -> Column:
-    return F.unhex(F.sha2(text_bytes(), 256))
-
-
 def _shared_anchors(rows: DataFrame, groups: int, rules: RepeatRules) -> DataFrame:
     """For the ``key`` of each text, the low 32 bits of the anchors that it has in common with another text."""
     keyed = rows.select(F.xxhash64("digest").alias("key"), "text")
@@ -152,7 +149,7 @@ def _cut(rules: RepeatRules, owner: pa.Array, text: pa.Array, shared: pa.Array)
 
 
 def _judge_segments(segments: DataFrame, rules: RepeatRules, steps: Steps) -> DataFrame:
-    """For each ``owner``, the ``names`` of the segments that it has first, and bit masks of their ``repeated`` windows.
+    """The ``name`` of each segment, the ``owner`` that has it first, and a bit ``mask`` of its repeated windows.
 
     A name can be listed several times; its masks add up.
     """
@@ -163,9 +160,31 @@ def _judge_segments(segments: DataFrame, rules: RepeatRules, steps: Steps) -> Da
     ranked = _repeats_by_rank(named.join(hot, "anchor", "anti").repartition(tasks, "anchor"), rules)
     split = _repeats_in_hot_buckets(named.join(hot, "anchor", "semi"), rules)
 
-    masks = named.select("owner", "name", F.lit(0).cast("long").alias("mask")).union(ranked).union(split)
-    listed = masks.groupBy("owner").agg(F.collect_list(F.struct("name", "mask")).alias("masks"))
-    return listed.select("owner", F.col("masks.name").alias("names"), F.col("masks.mask").alias("repeated"))
+    return named.select("owner", "name", F.lit(0).cast("long").alias("mask")).union(ranked).union(split)
+
+
+def _verdicts(texts: DataFrame, originals: DataFrame, masks: DataFrame, rules: RepeatRules, steps: Steps) -> DataFrame:
+    """Add to each text the ``names`` of the segments that it has first, and the masks of their ``repeated`` windows.
+
+    An id names one text as a rule. Texts that share an id, or have none, are cut again and fetch their own segments'
+    masks, so that no list is longer than one text's.
+    """
+
+    def with_masks(rows: DataFrame, own: DataFrame, key: str) -> DataFrame:
+        pairs = F.collect_list(F.struct("name", "mask")).alias("pairs")
+        lists = F.col("pairs.name").alias("names"), F.col("pairs.mask").alias("repeated")
+        return rows.join(own.groupBy(key).agg(pairs).select(key, *lists), key, "left")
+
+    crowded = texts.groupBy("owner").count().where(F.col("count") > 1).select("owner")
+    if crowded.isEmpty():
+        return with_masks(texts, masks, "owner")
+
+    crowded, masks = steps.keep(crowded), steps.keep(masks)
+    alone, together = (partial(attach, lookup=crowded, keys=["owner"], how=how) for how in ("anti", "semi"))
+    labelled = together(originals).select(F.struct("owner", "digest").alias("owner"), "text", "shared")
+    held = map_batches(labelled, partial(_cut, rules), "body binary, owner struct<owner: long, digest: binary>")
+    own = attach(held.select("owner.*", F.xxhash64("body").alias("name")).distinct(), masks, ["owner", "name"], "inner")
+    return with_masks(alone(texts), alone(masks), "owner").unionByName(with_masks(together(texts), own, "digest"))
 
 
 def _repeats_by_rank(segments: DataFrame, rules: RepeatRules) -> DataFrame:

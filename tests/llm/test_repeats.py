@@ -33,6 +33,13 @@ def corpus():
     return [*enumerate(texts), *odd_rows(prose(dice, 40))]
 
 
+def assert_as_by_brute_force(spark, docs, rules):
+    cleaned = remove_repeats(documents(spark, docs), rules)
+    rows = rows_of(cleaned, "doc_id", "n_bytes", "n_removed", "removed_spans", "kept_bytes")
+    found = [(*counts, len(spans), brute_force.digest(kept)) for *counts, spans, kept in rows]
+    assert in_order(found) == in_order(brute_force.repeated_passages(docs, rules.min_bytes))
+
+
 @given(st.lists(st.text("ab", max_size=90), max_size=4), st.integers(16, 40))
 def test_segments_hold_every_window_once_and_equal_windows_share_an_anchor(texts, width):
     segments = Segments.of(pa.array(texts, pa.string()), width)
@@ -68,10 +75,12 @@ def test_rank_pairs_order_all_repeated_suffixes_as_their_prefixes_do(spark):
     ids=["plain", "hot buckets", "short repeats"],
 )
 def test_bytes_go_as_by_brute_force(spark, rules):
-    cleaned = remove_repeats(documents(spark, corpus()), rules)
-    rows = rows_of(cleaned, "doc_id", "n_bytes", "n_removed", "removed_spans", "kept_bytes")
-    found = [(*counts, len(spans), brute_force.digest(kept)) for *counts, spans, kept in rows]
-    assert in_order(found) == in_order(brute_force.repeated_passages(corpus(), rules.min_bytes))
+    assert_as_by_brute_force(spark, corpus(), rules)
+
+
+def test_most_rows_may_share_one_id_or_have_none(spark):
+    docs = [((number, 70, None)[number % 3], text) for number, (_, text) in enumerate(corpus())]
+    assert_as_by_brute_force(spark, docs, RepeatRules())
 
 
 def test_spans_are_byte_ranges_and_never_cross_documents(spark):
