@@ -5,6 +5,7 @@ match what their plain forms would, but in linear time and without recursion, ho
 """
 
 from collections.abc import Callable
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ KINDS = tuple(kind for kind in _PATTERNS if kind != CANDIDATE)
 
 _OCTET = r"(?=[0-9])0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]{0,2})"
 _CONTEXT_CHARS = 64
+_SPAN_ORDER = ("start", "end", "kind")
 
 
 def may_match(text: Column) -> Column:
@@ -41,7 +43,7 @@ def matches(text: Column, kind: str) -> Column:
         gaps, values = parts["gaps"], parts["values"]
         lengths = F.transform(values, lambda value, at: F.length(F.get(gaps, at)) + F.length(value))
         return F.transform(
-            _running_totals(lengths),
+            _running(add, lengths),
             lambda end, at: F.struct(
                 F.lit(kind).alias("kind"),
                 (end - F.length(F.get(values, at))).cast("long").alias("start"),
@@ -54,18 +56,40 @@ def matches(text: Column, kind: str) -> Column:
 
     pattern = F.lit(_PATTERNS[kind])
     parts = F.struct(F.split(text, pattern).alias("gaps"), F.regexp_extract_all(text, pattern, 0).alias("values"))
-    # As the argument of a lambda the parts are computed once per text, and not once per match.
-    located = F.get(F.transform(F.array(parts), locate), 0)
-    return F.filter(located, lambda match: _is_valid(kind, match["value"]))
+    return F.filter(_let(parts, locate), lambda match: _is_valid(kind, match["value"]))
 
 
-def _running_totals(numbers: Column) -> Column:
-    """Prefix sums by doubling the stride. Appending to an array would take quadratic time."""
+def masked(text: Column, spans: Column) -> Column:
+    """The text with each span replaced by its kind, as in ``<email>``. Spans that overlap take the first one's kind."""
+
+    def rebuild(parts: Column) -> Column:
+        def piece(span: Column, at: Column) -> Column:
+            resume = F.coalesce(F.get(parts["reach"], at - 1), F.lit(0))
+            gap = F.array_join(F.slice(parts["characters"], resume + 1, span["start"] - resume), "")
+            return F.when(span["start"] >= resume, F.concat(gap, F.lit("<"), span["kind"], F.lit(">")))
+
+        return F.array_join(F.transform(parts["spans"], piece), "")
+
+    ordered = F.sort_array(F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in _SPAN_ORDER))))
+    # A substring is counted from the start of its text, which would take quadratic time for many spans.
+    characters = F.split(text, "").alias("characters")
+    parts = F.struct(characters, ordered.alias("spans"), _running(F.greatest, ordered["end"]).alias("reach"))
+    rest = F.substr(text, F.array_max(spans["end"]) + 1)
+    return F.when(F.size(spans) > 0, F.concat(_let(parts, rebuild), rest)).otherwise(text)
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``. As the argument of a lambda the value is computed once per row, and not once per use."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def _running(combine: Callable[[Column, Column], Column], numbers: Column) -> Column:
+    """Running sums or maxima of numbers from 0 up, by doubling the stride. Appending would take quadratic time."""
     steps = F.sequence(F.lit(0), F.floor(F.log2(F.size(numbers) + 1)))
     strides = F.transform(steps, lambda step: (2**step).cast("int"))
 
-    def widen(sums: Column, stride: Column) -> Column:
-        return F.transform(sums, lambda total, at: total + F.coalesce(F.get(sums, at - stride), F.lit(0)))
+    def widen(totals: Column, stride: Column) -> Column:
+        return F.transform(totals, lambda total, at: combine(total, F.coalesce(F.get(totals, at - stride), F.lit(0))))
 
     return F.aggregate(strides, numbers, widen)
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sillon.llm.frames import Steps, document_id, free_name, keep_result, look_up
-from sillon.llm.identifiers import CANDIDATE, KINDS, matches, may_match
+from sillon.llm.identifiers import CANDIDATE, KINDS, masked, matches, may_match
 from sillon.operators.keyed import attach
 
 # A phrase has at most two words from 64 characters, so these take some tens of megabytes.
@@ -65,6 +65,19 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap(), seeds
     return joined.withColumn("pii_spans", F.coalesce(found["spans"], F.array().cast(_SPANS))).drop(found, key)
 
 
+def redact_personal_data(
+    docs: DataFrame, settings: Bootstrap = Bootstrap(), seeds: DataFrame | None = None
+) -> DataFrame:
+    """The documents with every span of :func:`find_personal_data` replaced by its kind, as in ``<email>``.
+
+    Overlapping spans become one, so no part of either stays. Texts without a span, null ones too, and all other
+    columns are returned as they are.
+    """
+    found = find_personal_data(docs.select("doc_id", "text", F.struct("*").alias("row")), settings, seeds)
+    redacted = F.col("row").withField("text", masked(F.col("text"), F.col("pii_spans")))
+    return found.select(redacted.alias("row")).select("row.*")
+
+
 def _mentions(texts: DataFrame) -> DataFrame:
     """One row per checked match, and per candidate that overlaps none, with the number of ``copies`` of its row."""
     found = F.concat(*(matches(F.col("text"), kind) for kind in (*KINDS, CANDIDATE)))

@@ -8,7 +8,7 @@ import random
 from sillon.execution import small_frame
 from sillon.llm import personal_data
 from sillon.llm.identifiers import KINDS
-from sillon.llm.personal_data import find_personal_data
+from sillon.llm.personal_data import find_personal_data, redact_personal_data
 from tests.helpers import final_plan, rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import documents, in_order, odd_rows
@@ -70,5 +70,22 @@ def test_given_seeds_start_a_kind_of_their_own(spark):
     assert discovered(spark, texts, seeds=seeds)[3:] == [("AB-3003", "member", 1), ("AB-4004", "member", 2)]
 
 
+def test_redaction_leaves_no_part_of_a_span_and_changes_nothing_else(spark):
+    cases = [
+        ("😀é 192.0.2.1,😀 a.b@example.org!", "😀é <ip>,😀 <email>!"),
+        ("root@192.0.2.1.example.org or +1 (202) 555-0100", "<email> or <phone>"),
+        ("call +1 202 555 0100@example.org now", "call <phone> now"),
+        ("10.0.0.1, " * 20_000, "<ip>, " * 20_000),
+        ("nothing here", "nothing here"),
+        ("", ""),
+        (None, None),
+    ]
+    docs = documents(spark, enumerate(text for text, _ in cases))
+    redacted = redact_personal_data(docs)
+    assert redacted.columns == docs.columns
+    assert rows_of(redacted, "doc_id", "text") == list(enumerate(clean for _, clean in cases))
+    assert "Python" not in final_plan(redacted)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert find_personal_data(documents(spark, [])).isEmpty()
