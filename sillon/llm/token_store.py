@@ -70,8 +70,9 @@ def write_tokens(
     by_size = math.ceil(text_size / layout.shard_text_bytes)
     shards = min(max(by_size, spark.sparkContext.defaultParallelism), MAX_SHARDS)
 
-    order = ["doc_id", "digest", "row"]
-    keyed = texts.withColumns({"digest": F.xxhash64("text"), "row": F.monotonically_increasing_id()})
+    # Copies of a row are split by their input partition, which a retried task keeps; their order in it may change.
+    order = ["doc_id", "digest", "origin"]
+    keyed = texts.withColumns({"digest": F.xxhash64("text"), "origin": F.spark_partition_id()})
     ordered = keyed.repartitionByRange(shards, *order).sortWithinPartitions(*order).select("doc_id", "text")
     encoder = _ShardEncoder(WordEncoder(Path(tokenizer_file).read_text(encoding="utf-8")), end_id)
     map_batches(ordered, encoder, _ROWS).write.options(**layout.writer_options()).orc(f"{folder}/ids")

@@ -46,6 +46,14 @@ def test_ids_read_back_are_those_of_the_tokenizer_in_order_of_id(spark, tokenize
     assert sum(on_disk, []) == [doc_id for doc_id, _ in expected]
 
 
+def test_copies_of_one_row_are_split_over_shards_and_all_written(spark, tokenizer_dir, tmp_path):
+    docs = [(number, "one word") for number in [*range(100), *[50] * 900]]
+    write_tokens(documents(spark, docs, 16), str(tmp_path), tokenizer_dir / WORD_TOKENIZER, 1, OrcLayout(1000))
+    assert max(orc.ORCFile(path).nrows for path in tmp_path.glob("ids/*.orc")) < 250
+    expected = [(3 * place, doc_id) for place, (doc_id, _) in enumerate(sorted(docs))]
+    assert rows_of(read_tokens(spark, str(tmp_path)), "start", "doc_id") == expected
+
+
 def test_stripes_are_read_in_parallel_and_skipped_by_id(spark, tokenizer_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(token_store, "MAX_SHARDS", 1)
     dice, folder = random.Random(11), f"{tmp_path}/store"
