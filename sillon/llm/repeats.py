@@ -8,6 +8,8 @@ their first bytes (see :mod:`sillon.llm.segments`), and leave the sort as soon a
 2. The segments of the shared anchors are shuffled, and equal segments are reduced to that of the first document.
 3. Where a bucket still holds different segments, their suffixes are ranked by prefix doubling, until they are
    unique or the threshold is reached. Suffixes with equal ranks repeat the one of the first document.
+4. The bucket of a frequent anchor is spread instead: longer anchors cut its segments into pieces of a few windows,
+   and these windows are compared where the pieces meet.
 
 No step can lose or invent a match: anchors only decide what is compared, and bytes decide what is equal.
 """
@@ -36,9 +38,10 @@ from sillon.llm.frames import (
 )
 from sillon.llm.prefix_doubling import tied_suffixes
 from sillon.llm.segments import SHORTEST_WINDOW, Segments
-from sillon.operators.keyed import attach
+from sillon.operators.keyed import MAX_BROADCAST_KEYS, attach
 
 _RESULT = "n_bytes long, n_removed long, removed_spans array<struct<start: long, end: long>>, kept_bytes binary"
+_PIECES = "anchor long, body binary, owner long, name long, shift int"
 _LAST_ID = 2**63 - 1
 # The seed of Spark's xxhash64, with which a task recognises a segment by the name that Spark gave it.
 _SPARK_SEED = 42
@@ -49,7 +52,7 @@ class RepeatRules:
     """A repeat has at least ``min_bytes`` bytes. The other settings size the work and do not change the result.
 
     One group compares the anchors of ``exchange_bytes`` of text, and one task ranks ``task_segments`` segments. A
-    bucket of more than ``hot_segments`` is split over the cluster.
+    bucket of more than ``hot_segments`` is split by longer anchors, and by whole windows if it then exceeds a task.
     """
 
     min_bytes: int = 50
@@ -78,7 +81,7 @@ def remove_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataF
         shared = _shared_anchors(rows, text_size // rules.exchange_bytes + 1, rules)
         texts = steps.keep(texts.join(shared, F.xxhash64("digest") == F.col("key"), "left").drop("key", "size"))
 
-        originals = rows.join(texts.where(F.isnotnull("shared")), ["digest", "owner"])
+        originals = rows.join(texts.where(F.isnotnull("shared")).hint("shuffle_hash"), ["digest", "owner"])
         segments = map_batches(originals.drop("digest"), partial(_cut, rules), "anchor long, body binary, owner long")
         segments = steps.keep(segments.groupBy("anchor", "body").agg(F.min("owner").alias("owner")))
         verdicts = keep_result(_verdicts(texts, originals, _judge_segments(segments, rules, steps), rules, steps))
@@ -154,15 +157,32 @@ def _judge_segments(segments: DataFrame, rules: RepeatRules, steps: Steps) -> Da
     A name can be listed several times; its masks add up.
     """
     named = segments.withColumn("name", F.xxhash64("body"))
-    sizes = segments.groupBy("anchor").count()
-    hot = steps.keep(sizes.where(F.col("count") > rules.hot_segments).select("anchor"))
+    hot = _anchors_with_over(rules.hot_segments, segments, steps)
     tasks = max(segments.count() // rules.task_segments, segments.sparkSession.sparkContext.defaultParallelism)
     ranked = _repeats_by_rank(named.join(hot, "anchor", "anti").repartition(tasks, "anchor"), rules)
-    split = _repeats_in_hot_buckets(named.join(hot, "anchor", "semi"), rules)
+    split = _repeats_in_hot_buckets(named.join(hot, "anchor", "semi"), rules, steps)
 
     return named.select("owner", "name", F.lit(0).cast("long").alias("mask")).union(ranked).union(split)
 
 
+def _anchors_with_over(size: int, segments: DataFrame, steps: Steps) -> DataFrame:
+    """The anchors of more than ``size`` segments. While they are few, joining them does not shuffle the segments."""
+    anchors = steps.keep(segments.groupBy("anchor").count().where(F.col("count") > size).select("anchor"))
+    return F.broadcast(anchors) if anchors.count() <= MAX_BROADCAST_KEYS else anchors
+
+
+def _cut_finer(rules: RepeatRules, anchor: pa.Array, body: pa.Array, owner: pa.Array, name: pa.Array) -> Columns:
+    """Pieces of segments. A piece keeps the name of its segment, in which it starts at the window ``shift``."""
+    pieces = Segments.of(body, rules.min_bytes, fine=True)
+    return {
+        "anchor": pieces.anchors.view(np.int64) ^ anchor.to_numpy()[pieces.texts],
+        "body": pieces.bodies(),
+        "owner": owner.take(pieces.texts),
+        "name": name.take(pieces.texts),
+        "shift": (pieces.starts - pieces.text_offsets[pieces.texts]).astype(np.int32),
+    }
+
+
 def _verdicts(texts: DataFrame, originals: DataFrame, masks: DataFrame, rules: RepeatRules, steps: Steps) -> DataFrame:
     """Add to each text the ``names`` of the segments that it has first, and the masks of their ``repeated`` windows.
 
@@ -195,10 +215,36 @@ def _repeats_by_rank(segments: DataFrame, rules: RepeatRules) -> DataFrame:
     return _masks(suffixes.withColumn("first", F.min("owner").over(equals)))
 
 
-def _repeats_in_hot_buckets(segments: DataFrame, rules: RepeatRules) -> DataFrame:
-    """A hot bucket is split by the whole window, which leaves only equal suffixes together and nothing to rank."""
+def _repeats_in_hot_buckets(segments: DataFrame, rules: RepeatRules, steps: Steps) -> DataFrame:
+    """Shuffle the segments as pieces, to groups of about ``task_segments`` that hold whole buckets of pieces."""
+    pieces = steps.keep(map_batches(segments, partial(_cut_finer, rules), _PIECES))
+    oversized = _anchors_with_over(rules.task_segments, pieces, steps)
+    group = F.pmod("anchor", F.lit(pieces.count() // rules.task_segments + 1))
+    grouped = pieces.join(oversized, "anchor", "anti").withColumn("group", group).drop("anchor")
+    compared = map_groups(grouped, ["group"], partial(_compare_pieces, rules), "owner long, name long, mask long")
+    return compared.union(_repeats_by_window(pieces.join(oversized, "anchor", "semi"), rules))
+
+
+def _compare_pieces(rules: RepeatRules, pieces: pa.Table) -> Columns:
+    """The masks of the pieces that have a window in common with a piece of an earlier owner."""
+    owner, name, shift = (pieces[column].to_numpy() for column in ("owner", "name", "shift"))
+    data, offsets = arrays.unpack_bytes(pieces["body"].combine_chunks())
+    counts = np.diff(offsets) - rules.min_bytes + 1
+    windows = np.lib.stride_tricks.sliding_window_view(data, rules.min_bytes)[arrays.ranges(offsets[:-1], counts)]
+    strings = arrays.pack_bytes(windows.ravel(), rules.min_bytes * np.arange(len(windows) + 1))
+    kinds, owners = strings.dictionary_encode().indices.to_numpy(), np.repeat(owner, counts)
+    first = np.full(len(kinds), _LAST_ID)
+    np.minimum.at(first, kinds, owners)
+    bits = (owners > first[kinds]).astype(np.int64) << arrays.ranges(shift, counts)
+    masks = np.bitwise_or.reduceat(bits, arrays.offsets_of(counts)[:-1])
+    return {"owner": owner[masks != 0], "name": name[masks != 0], "mask": masks[masks != 0]}
+
+
+def _repeats_by_window(segments: DataFrame, rules: RepeatRules) -> DataFrame:
+    """A bucket too large for a task is split by the whole window, which leaves only equal suffixes together."""
     suffixes = segments.withColumn("position", F.explode(F.sequence(F.lit(0), F.length("body") - rules.min_bytes)))
-    windows = suffixes.withColumn("body", F.substring("body", F.col("position") + 1, rules.min_bytes))
+    window = F.substring("body", F.col("position") + 1, rules.min_bytes)
+    windows = suffixes.withColumns({"body": window, "position": F.col("shift") + F.col("position")})
     return _masks(attach(windows, windows.groupBy("body").agg(F.min("owner").alias("first")), ["body"], "inner"))
 
 

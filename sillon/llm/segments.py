@@ -34,11 +34,14 @@ class Segments:
     anchors: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, width: int) -> Self:
-        """Cover every window of ``width`` bytes exactly once. A shorter text has no segments."""
+    def of(cls, texts: pa.Array, width: int, fine: bool = False) -> Self:
+        """Cover every window of ``width`` bytes exactly once. A shorter text has no segments.
+
+        ``fine`` anchors span most of a window, so they tell more windows apart and give shorter segments.
+        """
         data, offsets = arrays.unpack_bytes(texts)
         # Anchors of a good half of a window are rarely equal by chance, and still last for about a quarter of it.
-        choices = min(width * 7 // 15, _MOST_WINDOWS)
+        choices = min(width // 6 if fine else width * 7 // 15, _MOST_WINDOWS)
         anchors = _window_anchors(data, width, choices)
         opens = np.append(arrays.run_starts(anchors), True)
         opens[offsets] = True

@@ -9,6 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from sillon.execution import small_frame
+from sillon.llm import repeats
 from sillon.llm.prefix_doubling import tied_suffixes
 from sillon.llm.repeats import RepeatRules, remove_repeats
 from sillon.llm.segments import Segments
@@ -78,6 +79,24 @@ def test_bytes_go_as_by_brute_force(spark, rules):
     assert_as_by_brute_force(spark, corpus(), rules)
 
 
+@pytest.mark.parametrize(("task_segments", "by_window"), [(RepeatRules().task_segments, False), (100, True)])
+def test_a_frequent_phrase_is_shuffled_by_window_only_beyond_one_task(spark, monkeypatch, task_segments, by_window):
+    dice, sent, compare = random.Random(16), [], repeats._repeats_by_window
+
+    def noise():
+        return "".join(dice.choices("abcdefghijklmnopqrstuvwxyz", k=30))
+
+    def counted(segments, rules):
+        sent.append(segments.count())
+        return compare(segments, rules)
+
+    monkeypatch.setattr(repeats, "_repeats_by_window", counted)
+    phrase = "the same words stand in the middle of every one of these texts"
+    docs = [(number, noise() + phrase + noise()) for number in range(600)]
+    assert_as_by_brute_force(spark, docs, RepeatRules(task_segments=task_segments))
+    assert [count > 0 for count in sent] == [by_window]
+
+
 def test_most_rows_may_share_one_id_or_have_none(spark):
     docs = [((number, 70, None)[number % 3], text) for number, (_, text) in enumerate(corpus())]
     assert_as_by_brute_force(spark, docs, RepeatRules())
