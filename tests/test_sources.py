@@ -1,5 +1,6 @@
 """Reading delivered text and files. The damaged bodies, lines and files here are made up for the tests."""
 
+import gzip
 import math
 from datetime import date, datetime
 
@@ -14,6 +15,7 @@ from sillon.plans.inputs import FarmData
 from sillon.sources import files
 from sillon.sources.csv_files import read_csv, write_csv
 from sillon.sources.cycle_lines import parse_cycle_lines
+from sillon.sources.enriched import DAILY_WEATHER, EnrichedStore
 from sillon.sources.ledger import Ledger
 from sillon.sources.stored import read_stored, store
 from sillon.sources.weather_responses import audit_responses, parse_responses, response_days
@@ -208,3 +210,11 @@ def test_one_large_weather_file_is_read_by_several_tasks(spark, odd_dir, tmp_pat
         split = FarmData(spark, str(tmp_path)).readings()
         assert split.selectExpr("spark_partition_id()").distinct().count() > 2
         assert rows_of(split, "releve_id", "jour", "recu_le") == rows_of(readings, "releve_id", "jour", "recu_le")
+
+
+def test_csv_copies_are_compressed_and_read_back_whole(spark, odd_dir, tmp_path):
+    days, copies = FarmData(spark, odd_dir).clean_weather(), EnrichedStore(spark, str(tmp_path))
+    copies.write_copy(DAILY_WEATHER, days)
+    parts = [part.read_bytes() for part in tmp_path.rglob("part-*")]
+    assert parts and all(gzip.decompress(part).startswith(b"site_id,jour,") for part in parts)
+    assert rows_of(copies.daily_weather_from_csv()) == rows_of(days)
