@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sillon.operators.keyed import only_keys
+from sillon.operators.keyed import gather_keys
 from sillon.operators.weather import DAY_KEY, capped_days, first_readings
 from sillon.rules import DEFAULT_RULES, Rules
 from sillon.schemas import BIGINT, DATE, INT, doubles, schema_of
@@ -52,9 +52,10 @@ class ReadingHistory:
     def days(self, partitions: Container[int], wanted: DataFrame, **periods: Column) -> DataFrame:
         """One row per site and day, for the ``wanted`` pairs of a site and one of the named ``periods`` of a day.
 
-        The readings of other sites and periods are dropped before the shuffle.
+        The readings are shuffled once, by site, which also serves a later grouping by site and period. Unless too
+        many pairs are wanted to broadcast them, those of other sites and periods are dropped before the shuffle.
         """
-        candidates = only_keys(self.table.read(partitions).withColumns(periods), wanted)
+        candidates = gather_keys(self.table.read(partitions).withColumns(periods), wanted, "site_id")
         return _lowest_numbered(candidates.drop(*periods))
 
     def _appends(self, folder: str) -> int:
