@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sillon.execution import materialize, new_folder, releases_scratch
+from sillon.execution import Scratch, materialize, new_folder, releases_scratch
 from sillon.functions.dates import plausible_year, time_literal, year_month
 from sillon.operators import enrichment, weather
 from sillon.operators.intervals import covering
-from sillon.operators.keyed import CHANGE, all_present, as_first_load, differing, only_keys
+from sillon.operators.keyed import CHANGE, all_present, as_first_load, differing, gather_keys, only_keys
 from sillon.schemas import (
     BIGINT,
     CYCLE_WEATHER,
@@ -33,6 +33,7 @@ from sillon.schemas import (
 from sillon.sources.ledger import Ledger
 from sillon.sources.partitioned import PartitionedTable
 from sillon.sources.raw import RawInputs
+from sillon.sources.stored import store_by
 
 log = logging.getLogger(__name__)
 
@@ -85,10 +86,11 @@ class IncrementalEnrichment:
         readings, cycles, quotes = (
             table.where(arrived) for table in (self.raw.readings(), self.raw.cycles(), self.raw.quotes())
         )
-        self.days.replace(weather.first_readings(readings))
-        self.medians.replace(weather.site_medians(self._capped_days()).withColumn("refresh", F.lit(0)))
-        days = weather.fill_from(self._capped_days(), self.medians.read())
-        self.table.replace(as_first_load(enrichment.enrich(cycles, days, self.raw.plots(), quotes)))
+        with Scratch(self.raw.spark) as scratch:
+            days = store_by(weather.first_readings(readings), scratch.folder(), "site_id")
+            self.days.replace(days)
+            self.medians.replace(weather.site_medians(weather.capped_days(days)).withColumn("refresh", F.lit(0)))
+            self.table.replace(as_first_load(enrichment.enrich(cycles, self._cleaned(days), self.raw.plots(), quotes)))
         self.progress.append(refresh=0, weather_from=(before or _latest_arrival(readings) or datetime.min).isoformat())
 
     def refresh(self) -> int:
@@ -101,10 +103,13 @@ class IncrementalEnrichment:
         readings = self.raw.readings().where(F.col("recu_le") >= time_literal(weather_from))
         arrivals = materialize(weather.first_readings(readings))
         self.days.merge(arrivals, version=F.bitwise_not("releve_id"))
-        self._update_medians(arrivals, number)
 
         stored = self.table.read().drop(CHANGE)
-        summarised = self._summarise(self._stale_cycles(arrivals, stored, number))
+        with Scratch(self.raw.spark) as scratch:
+            sites = scratch.keep(self._affected_sites(arrivals, stored, number))
+            days = store_by(gather_keys(self.days.read(), sites, "site_id"), scratch.folder(), "site_id")
+            self._update_medians(days, number)
+            summarised = self._summarise(self._stale_cycles(days, arrivals, stored, number), days)
         repriced = stored.join(self._with_other_lookups(stored), "cycle_id", "left_semi").select(*_CYCLE_AND_WEATHER)
         recomputed = summarised.union(repriced.join(summarised, "cycle_id", "left_anti"))
         current = materialize(self._look_up(recomputed).select(*ENRICHED_CYCLES.names))
@@ -114,25 +119,31 @@ class IncrementalEnrichment:
         self.progress.append(refresh=number, weather_from=(_latest_arrival(readings) or weather_from).isoformat())
         return current.count()
 
-    def _update_medians(self, arrivals: DataFrame, number: int) -> None:
+    def _affected_sites(self, arrivals: DataFrame, stored: DataFrame, number: int) -> DataFrame:
+        """The sites whose days the refresh needs. They are shuffled once, for medians, changes and summaries alike."""
+        new_cycles = self.raw.cycles().join(stored.select("cycle_id", "site_id"), ["cycle_id", "site_id"], "left_anti")
+        return _sites(arrivals).union(_sites(new_cycles)).union(self._moved_sites(number)).distinct()
+
+    def _moved_sites(self, number: int) -> DataFrame:
+        return self.medians.read().where(F.col("refresh") == number).select("site_id")
+
+    def _update_medians(self, days: DataFrame, number: int) -> None:
         """A move is stamped with the refresh, so that one which is stopped and done again still knows of it."""
-        current = weather.site_medians(only_keys(self._capped_days(), _sites(arrivals)))
+        current = weather.site_medians(weather.capped_days(days))
         self.medians.merge(differing(current, self.medians.read(), ["site_id"]).withColumn("refresh", F.lit(number)))
 
-    def _stale_cycles(self, arrivals: DataFrame, stored: DataFrame, number: int) -> DataFrame:
-        days, cycles = self.days.read(), enrichment.finite_cycles(self.raw.cycles())
-        changed = only_keys(days, arrivals.select(*weather.DAY_KEY, "releve_id"))
-        moved_sites = self.medians.read().where(F.col("refresh") == number).select("site_id")
-        refilled = only_keys(days.where(~all_present(weather.FILLED_MEASURES)), moved_sites)
+    def _stale_cycles(self, days: DataFrame, arrivals: DataFrame, stored: DataFrame, number: int) -> DataFrame:
+        cycles, reading = enrichment.finite_cycles(self.raw.cycles()), [*weather.DAY_KEY, "releve_id"]
+        changed = days.join(arrivals.select(*reading).hint("shuffle_hash"), reading, "left_semi")
+        refilled = only_keys(days.where(~all_present(weather.FILLED_MEASURES)), self._moved_sites(number))
         touched = covering(stored, changed.unionByName(refilled)).select("cycle_id")
         settled = stored.select("cycle_id").join(touched, "cycle_id", "left_anti")
         return materialize(cycles.join(settled, "cycle_id", "left_anti"))
 
-    def _summarise(self, cycles: DataFrame) -> DataFrame:
+    def _summarise(self, cycles: DataFrame, days: DataFrame) -> DataFrame:
         first, last = cycles.agg(F.min("date_semis"), F.max("date_recolte")).first()
-        days = only_keys(self._capped_days().where(F.col("jour").between(F.lit(first), F.lit(last))), _sites(cycles))
-        summarised = enrichment.with_weather(cycles, weather.fill_from(days, self.medians.read()))
-        return materialize(summarised.select(*_CYCLE_AND_WEATHER))
+        spanned = self._cleaned(days.where(F.col("jour").between(F.lit(first), F.lit(last))))
+        return materialize(enrichment.with_weather(cycles, spanned).select(*_CYCLE_AND_WEATHER))
 
     def _with_other_lookups(self, stored: DataFrame) -> DataFrame:
         """The ids of the cycles whose plot or rounded annual price is no longer the stored one."""
@@ -142,8 +153,8 @@ class IncrementalEnrichment:
     def _look_up(self, cycles: DataFrame) -> DataFrame:
         return enrichment.with_economics(enrichment.with_plot(cycles, self.raw.plots()), self.raw.quotes())
 
-    def _capped_days(self) -> DataFrame:
-        return weather.capped_days(self.days.read())
+    def _cleaned(self, days: DataFrame) -> DataFrame:
+        return weather.fill_from(weather.capped_days(days), self.medians.read().hint("shuffle_hash"))
 
     def _table(self, name: str, schema: StructType, keys: list[str], partition: Column) -> PartitionedTable:
         return PartitionedTable(self.raw.spark, f"{self.folder}/{name}", schema, keys, partition)
